@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def unnamed_securities(factors: DataFrame, master: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def name_conflicts(listings: DataFrame) -> DataFrame:
             .where(F.col("n_names") >= 2))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc_trim(s: pd.Series) -> pd.Series:
     """Unicode NFKC form with outer white space removed (full-width letters fold)."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v).strip())
