@@ -8,17 +8,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Session settings the jobs rely on. AQE re-plans joins from runtime sizes
-# (broadcast only below the threshold, skew-split oversized partitions) and
-# coalesces small shuffle partitions.
-RUNTIME_CONF = {
+# Settings for sessions this package creates. AQE re-plans joins from runtime
+# sizes (broadcast only below the threshold, skew-split oversized partitions)
+# and coalesces small shuffle partitions.
+SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # quote files are GBK; Spark only accepts that charset with this switch
+}
+
+# The only runtime switch the jobs need on any session: quote files are GBK,
+# and Spark accepts that charset only with this switch.
+RUNTIME_CONF = {
     "spark.sql.legacy.javaCharsets": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -29,7 +32,7 @@ def build_session(master: str = "local[*]", app: str = "candlewick",
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
-    for key, value in {**RUNTIME_CONF, **(extra or {})}.items():
+    for key, value in {**SESSION_CONF, **RUNTIME_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_runtime_conf(spark)

@@ -13,10 +13,11 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def snapshot_path(root: str, table: str) -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{root.rstrip('/')}/{table}/snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -33,11 +34,18 @@ def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_day_partitions(df: DataFrame, path: str) -> None:
+def write_day_partitions(df: DataFrame, path: str, files_per_day: int = 1) -> None:
     """Replace the days present in ``df`` under a day-partitioned table; others stay.
 
-    Rows are clustered by day first so each day lands in few files.
+    Rows are clustered by day so each day lands in ``files_per_day`` files; a
+    larger value spreads one heavy day over that many writer tasks (rows of a
+    day are split by a hash of the code).
     """
-    (df.repartition("day").sortWithinPartitions("day", "code")
+    if files_per_day > 1:
+        spread = F.pmod(F.hash("code"), F.lit(files_per_day))
+        clustered = df.repartition("day", spread)
+    else:
+        clustered = df.repartition("day")
+    (clustered.sortWithinPartitions("day", "code")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))

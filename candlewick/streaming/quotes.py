@@ -79,4 +79,4 @@ def read_upserted_bars(spark: SparkSession, log_path: str, stored_bars: DataFram
     staged = qt.stage(read_latest(spark, log_path)).where(F.col("reason") == "").drop("reason")
     new = adj.adjust_as_of(staged, ranges)
     kept = dedupe_bars(stored_bars).join(new.select("code", "day"), ["code", "day"], "left_anti")
-    return kept.unionByName(new.select(*BAR_COLUMNS))
+    return kept.select(*BAR_COLUMNS).unionByName(new.select(*BAR_COLUMNS))
