@@ -118,3 +118,19 @@ def suspension_gaps(calendar: DataFrame, bars: DataFrame) -> DataFrame:
     return (gaps.join(starts, "start_m").join(ends, "end_m")
             .select("code", "gap_start", "gap_end",
                     (F.col("end_m") - F.col("start_m") + 1).cast("bigint").alias("days")))
+
+
+def coverage(calendar: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per code: bar span, bar count and trading days in the span."""
+    b = dedupe_bars(bars).select("code", "day")
+    spans = b.groupBy("code").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                                  F.count(F.lit(1)).alias("bars"))
+    ords = day_ordinals(calendar, spans.select(F.col("first_day").alias("day"))
+                        .unionByName(spans.select(F.col("last_day").alias("day"))).distinct())
+    first = ords.select(F.col("day").alias("first_day"), F.col("n_le").alias("n_first"),
+                        F.col("is_trading").alias("first_trading"))
+    last = ords.select(F.col("day").alias("last_day"), F.col("n_le").alias("n_last"))
+    days = (F.col("n_last") - F.col("n_first") + F.col("first_trading").cast("int")).cast("bigint")
+    return (spans.join(first, "first_day").join(last, "last_day")
+            .select("code", "first_day", "last_day", "bars", days.alias("trading_days"),
+                    F.try_divide(F.col("bars").cast("double"), days.cast("double")).alias("coverage")))
