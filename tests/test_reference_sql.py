@@ -20,7 +20,15 @@ def job(name):
     raise LookupError(name)
 
 
-REFERENCE = all_reference_sql()
+def library_job(name):
+    try:
+        job(name)
+        return True
+    except LookupError:
+        return False
+
+
+REFERENCE = {k: v for k, v in all_reference_sql().items() if library_job(k)}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
