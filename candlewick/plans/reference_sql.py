@@ -18,7 +18,7 @@ def _part(name: str) -> str:
 
 def expand(text: str) -> str:
     """Replace the shared expression names in a statement with their text."""
-    for name in ("latest_quotes", "asof_bars", "screen_base", "pattern"):
+    for name in ("latest_quotes", "asof_bars", "screen_base", "pattern", "backtest"):
         text = text.replace("{" + name + "}", _part(name))
     return text
 
