@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators import backtest as bt
-from candlewick.operators.calendar import trading_days
 from candlewick.params import DEFAULT_PARAMS, ScreenParams
 from candlewick.sources.tables import SCHEMAS
 from candlewick.streaming.common import read_batches, write_batch_once
@@ -31,8 +30,10 @@ def start_selection_alerts(bar_stream: DataFrame, calendar: DataFrame, first: dt
                            p: ScreenParams = DEFAULT_PARAMS,
                            available_now: bool = True) -> StreamingQuery:
     spark = bar_stream.sparkSession
-    dates = [r["day"] for r in trading_days(calendar)
-             .where(F.col("day").between(F.lit(first), F.lit(last))).orderBy("day").collect()]
+    # trading days with their index; bounded by the calendar, so kept on the driver
+    index = [(r["day"], r["t"]) for r in bt.calendar_index(calendar).orderBy("day").collect()]
+    position = {d: i for i, (d, _) in enumerate(index)}
+    dates = [d for d, _ in index if first <= d <= last]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, bar_log, batch_id)
@@ -43,8 +44,12 @@ def start_selection_alerts(bar_stream: DataFrame, calendar: DataFrame, first: dt
             return
         lo = dates.index(todo[0])
         start = dates[max(lo - 1, 0)]
+        # only the lookback of the earliest date is read, so a batch costs the same
+        # however long the stream has been running
+        oldest = index[max(position[start] - p.baseline_days - 1, 0)][0]
         history = read_batches(spark, bar_log, SCHEMAS["daily_bars"])
-        history = history.where(F.col("day") <= F.lit(todo[-1]))
+        history = history.where(F.col("day").between(F.lit(oldest), F.lit(todo[-1]))
+                                | (F.col("day") == F.lit(p.anchor_day)))
         sel = bt.backtest_selections(history, calendar, start, todo[-1], p)
         fresh = bt.new_selections(sel, calendar, first, last).where(F.col("day").isin(todo))
         write_batch_once(fresh, alerts, batch_id)

@@ -28,13 +28,25 @@ LOG_SCHEMA = ("ts_code string, trade_date string, landed_at timestamp_ntz, sourc
               "change string, rate string, volume string, amount string")
 
 
-def latest_version_stream(raw_stream: DataFrame) -> DataFrame:
-    """Streaming state: the greatest landed version per quote key."""
-    return qt.latest_versions(raw_stream)
+def latest_version_stream(raw_stream: DataFrame, state_days: int | None = None) -> DataFrame:
+    """Streaming state: the greatest landed version per quote key.
+
+    Without ``state_days`` the state keeps every key, so a correction may arrive
+    any time later. With it, keys whose trade date is more than ``state_days``
+    behind the newest trade date seen are dropped from the state, which bounds
+    it to a window of dates; versions arriving later than that are ignored.
+    """
+    if state_days is None:
+        return qt.latest_versions(raw_stream)
+    event = F.coalesce(F.try_to_timestamp(F.col("trade_date"), F.lit("yyyyMMdd")),
+                       F.col("landed_at").cast("timestamp"))
+    timed = raw_stream.withColumn("trade_ts", event).withWatermark("trade_ts", f"{state_days} days")
+    return qt.latest_versions(timed, qt.KEY + ["trade_ts"]).drop("trade_ts")
 
 
 def start_version_log(raw_stream: DataFrame, log_path: str, checkpoint: str,
-                      rejects_path: str | None = None, available_now: bool = True) -> StreamingQuery:
+                      rejects_path: str | None = None, available_now: bool = True,
+                      state_days: int | None = None) -> StreamingQuery:
     """Run the latest-version aggregate and append changed keys to the version log.
 
     Rejected versions also go to ``rejects_path`` with their reasons.
@@ -48,7 +60,7 @@ def start_version_log(raw_stream: DataFrame, log_path: str, checkpoint: str,
             write_batch_once(rejects, rejects_path, batch_id)
         rows.unpersist()
 
-    writer = (latest_version_stream(raw_stream).writeStream.outputMode("update")
+    writer = (latest_version_stream(raw_stream, state_days).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
