@@ -39,8 +39,10 @@ class LoadStore:
 
     # dimensions -----------------------------------------------------------
     def current(self, table: str) -> DataFrame:
-        names = sorted(n for n in _fs_list(self.spark, f"{self.root}/{table}")
-                       if n.startswith("snapshot-"))
+        """The newest committed snapshot (one whose write finished), else the seed table."""
+        folder = f"{self.root}/{table}"
+        names = sorted(n for n in _fs_list(self.spark, folder)
+                       if n.startswith("snapshot-") and "_SUCCESS" in _fs_list(self.spark, f"{folder}/{n}"))
         if names:
             return self.spark.read.schema(SNAPSHOT_SCHEMAS[table]).parquet(
                 f"{self.root}/{table}/{names[-1]}")
