@@ -52,12 +52,15 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage all
-    executors share. Only when the session names none (a local run) is a fresh
-    local folder created and registered as the checkpoint folder.
+    executors share; a cluster session without it is refused. Only a local
+    session without one gets a fresh local folder, registered as its
+    checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage every executor shares")
         current = tempfile.mkdtemp(prefix="candlewick-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")
