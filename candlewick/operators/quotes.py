@@ -110,10 +110,14 @@ def daily_snapshot(raw: DataFrame, day: dt.date) -> DataFrame:
 
 
 def quote_corrections(raw: DataFrame) -> DataFrame:
-    """Fields that the latest version changed against the previous one."""
+    """Fields that the latest version changed against the previous one.
+
+    Copies inside one landed version collapse in a map-side partial aggregate
+    before any shuffle; the window then sees one row per landed version of a
+    key, which grows with the file landings of that day, not with row count.
+    """
     compared = ["open", "high", "low", "close", "rate", "volume", "amount"]
-    # one exchange on the quote key serves both the per-version collapse and the window
-    per_version = versions(raw.repartition(*KEY))
+    per_version = versions(raw)
     newest_first = Window.partitionBy(*KEY).orderBy(F.desc("landed_at"))
     ranked = per_version.select(
         *KEY, "landed_at", *compared,
