@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.operators.calendar import day_ordinals
 from candlewick.functions.parsing import code_of_symbol, decimal_from_text, symbol_of
 from candlewick.params import REFRESH_EXCHANGES
 from candlewick.sources.tables import FACTOR
@@ -114,3 +115,31 @@ def skipped_notices(notices: DataFrame, history: DataFrame) -> DataFrame:
             .select("code", "ex_date", "exchange", "first_feed_date",
                     F.coalesce("has_history", F.lit(False)).alias("has_history"),
                     F.coalesce("factor_on_ex_date", F.lit(False)).alias("factor_on_ex_date")))
+
+
+def notice_factor_lag(notices: DataFrame, history: DataFrame, calendar: DataFrame,
+                      start: dt.date, end: dt.date) -> DataFrame:
+    """Per eligible notice (SH or SZ, feed date in ``[start, end]``), keyed by code,
+    exchange and ex-date: its first feed date, the first factor history day on or
+    after the ex-date, and ``lag_days``, the stored trading days after the ex-date
+    up to that day (0 when the history row is dated on the ex-date; null when the
+    history has no such row yet).
+    """
+    elig = (notices.where(F.col("feed_date").between(F.lit(start), F.lit(end))
+                          & F.col("exchange").isin(*REFRESH_EXCHANGES)
+                          & F.col("ex_date").isNotNull())
+            .groupBy("code", "exchange", "ex_date").agg(F.min("feed_date").alias("first_feed_date"))
+            .withColumn("symbol", symbol_of(F.col("exchange"), F.col("code"))))
+    days = parse_history(history).select(F.col("symbol").alias("h_symbol"), F.col("day").alias("h_day"))
+    cond = (F.col("symbol") == F.col("h_symbol")) & (F.col("h_day") >= F.col("ex_date"))
+    firsts = (elig.join(days, cond, "left")
+              .groupBy("code", "exchange", "ex_date", "first_feed_date")
+              .agg(F.min("h_day").alias("factor_day")))
+    ords = day_ordinals(calendar, firsts.select(F.col("ex_date").alias("day"))
+                        .unionByName(firsts.select(F.col("factor_day").alias("day")))
+                        .where(F.col("day").isNotNull()).distinct())
+    at_ex = ords.select(F.col("day").alias("ex_date"), F.col("n_le").alias("n_ex"))
+    at_factor = ords.select(F.col("day").alias("factor_day"), F.col("n_le").alias("n_factor"))
+    return (firsts.join(at_ex, "ex_date", "left").join(at_factor, "factor_day", "left")
+            .select("code", "exchange", "ex_date", "first_feed_date", "factor_day",
+                    (F.col("n_factor") - F.col("n_ex")).cast("int").alias("lag_days")))

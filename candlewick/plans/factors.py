@@ -62,3 +62,11 @@ def stale_factor_codes(spark: SparkSession, root: str,
 def skipped_notices(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return fx.skipped_notices(t.dividend_notices, t.factor_history)
+
+
+def notice_factor_lag(spark: SparkSession, root: str, start: dt.date = START,
+                      end: dt.date = END) -> DataFrame:
+    """How many trading days after each eligible notice's ex-date the factor
+    history first carries a row for it (null while none has arrived)."""
+    t = Tables(spark, root)
+    return fx.notice_factor_lag(t.dividend_notices, t.factor_history, t.trading_days, start, end)
