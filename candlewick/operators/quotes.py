@@ -165,3 +165,63 @@ def unadjusted_quotes(staged_with_keys: DataFrame, factors: DataFrame) -> DataFr
     """Loadable quotes whose code has no stored factor."""
     return (staged_with_keys.join(factors.select("code"), "code", "left_anti")
             .select("code", "day", "exchange"))
+
+
+def intraday_files(raw: DataFrame) -> DataFrame:
+    """Names of quote files with two or more versions landed on one calendar date.
+
+    Works on the distinct (file, version) pairs only, one row per landing, so
+    the window partitions hold one file's landings each.
+    """
+    landings = raw.select("source_file", "landed_at").distinct()
+    by_file = Window.partitionBy("source_file").orderBy("landed_at")
+    return (landings.withColumn("next_landed_at", F.lead("landed_at").over(by_file))
+            .where(F.to_date("next_landed_at") == F.to_date("landed_at"))
+            .select("source_file").distinct())
+
+
+CONVERGENCE_FIELDS = ["open", "high", "low", "close", "volume", "amount"]
+
+
+def intraday_convergence(raw: DataFrame) -> DataFrame:
+    """How far each early intraday version of a quote file sits from the final
+    values, per version and field.
+
+    An early version of a key is one followed by another version landed the
+    same calendar date; the final value is the key's latest version (the one a
+    load stages). Per trade date, early ``landed_at`` and field: ``compared``
+    keys with both values present and parseable, ``unchanged`` keys equal to
+    the final, and the mean and greatest ``|early - final| / |final|`` over
+    those with a non-zero final.
+
+    The quotes are first cut to intraday-pulled files by a broadcast semi join
+    (at most one row per file, i.e. per trading day), so the scan is filtered
+    without a shuffle and a heavily pulled day never lands in one task. They
+    are then shuffled once by quote key: versions collapse in that partitioning
+    and the window over a key's versions reuses it.
+    """
+    files = F.broadcast(intraday_files(raw))
+    rows = raw.join(files, "source_file", "left_semi").repartition(*KEY)
+    per_version = versions(rows)
+    by_key = Window.partitionBy(*KEY).orderBy("landed_at")
+    whole_key = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    typed = [decimal_from_text(F.col(f), _type_name(FIELD_TYPES[f])).alias(f)
+             for f in CONVERGENCE_FIELDS]
+    marked = per_version.select(
+        *KEY, "landed_at", *typed,
+        F.lead("landed_at").over(by_key).alias("next_landed_at"))
+    finals = marked.select(
+        "*", *[F.last(f).over(whole_key).alias("final_" + f) for f in CONVERGENCE_FIELDS])
+    early = finals.where(F.to_date("next_landed_at") == F.to_date("landed_at"))
+    long = early.select("trade_date", "landed_at", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).cast("double").alias("value"),
+                 F.col("final_" + f).cast("double").alias("final"),
+                 (F.col(f) == F.col("final_" + f)).alias("same"))
+        for f in CONVERGENCE_FIELDS])).alias("c")).select("trade_date", "landed_at", "c.*")
+    rel = F.when(F.col("final") != 0, F.abs(F.col("value") - F.col("final")) / F.abs(F.col("final")))
+    both = F.col("value").isNotNull() & F.col("final").isNotNull()
+    return (long.groupBy("trade_date", "landed_at", "field")
+            .agg(F.count(F.when(both, 1)).alias("compared"),
+                 F.count(F.when(both & F.col("same"), 1)).alias("unchanged"),
+                 F.avg(F.when(both, rel)).alias("mean_abs_rel_diff"),
+                 F.max(F.when(both, rel)).alias("max_abs_rel_diff")))
