@@ -134,3 +134,25 @@ def coverage(calendar: DataFrame, bars: DataFrame) -> DataFrame:
     return (spans.join(first, "first_day").join(last, "last_day")
             .select("code", "first_day", "last_day", "bars", days.alias("trading_days"),
                     F.try_divide(F.col("bars").cast("double"), days.cast("double")).alias("coverage")))
+
+
+def market_breadth(bars: DataFrame) -> DataFrame:
+    """Per stored bar day: codes with a bar, how many closed above, below or level
+    with their own previous stored bar, how many had no earlier bar, and the
+    total traded amount.
+
+    Closes are back-adjusted, so an ex-date does not read as a fall. Copies
+    collapse map-side before the window; a window partition is one code's
+    series, and the per-day counts combine map-side before the last shuffle.
+    """
+    b = dedupe_bars(bars).select("code", "day", "close", "amount")
+    prev_close = F.lag("close").over(Window.partitionBy("code").orderBy("day"))
+    moved = b.withColumn("prev_close", prev_close)
+    close, prev = F.col("close"), F.col("prev_close")
+    return moved.groupBy("day").agg(
+        F.count(F.lit(1)).alias("codes"),
+        F.count(F.when(close > prev, 1)).alias("advancing"),
+        F.count(F.when(close < prev, 1)).alias("declining"),
+        F.count(F.when(close == prev, 1)).alias("unchanged"),
+        F.count(F.when(prev.isNull(), 1)).alias("first_bars"),
+        F.sum("amount").alias("total_amount"))
