@@ -65,3 +65,37 @@ def test_lag_counts_trading_days_after_ex_date(spark):
         "000002": (D(2025, 3, 1), None, None),
         "000003": (D(2025, 3, 1), D(2025, 3, 6), 0),
     }
+
+
+def test_excess_returns_against_the_market(spark):
+    from decimal import Decimal
+    from candlewick.sources.tables import SCHEMAS
+
+    days = [D(2024, 7, d) for d in (1, 2, 3, 4, 5)]
+    cal = calendar(spark, days)
+
+    def bar(day, code, close):
+        c = Decimal(close)
+        return (day, code, c, c, Decimal(1), Decimal(1), c, c, Decimal(0), day)
+
+    closes = {"A": ["10", "11", "12", "13", "14"], "B": ["5", "5", "4", "4", "6"],
+              "Z": ["0", "1", "2", "3", "4"]}             # a zero close has no return
+    rows = [bar(d, c, v) for c, vs in closes.items() for d, v in zip(days, vs)]
+    rows += [bar(days[0], "A", "10"),                    # a copy counts once
+             bar(days[3], "C", "7"), bar(days[4], "C", "7")]  # too few later bars
+    bars = spark.createDataFrame(rows, SCHEMAS["daily_bars"])
+    sel = spark.createDataFrame([
+        (days[0], "A"), (days[0], "A"), (days[0], "Z"),
+        (days[1], "D"),                                  # selected without a bar that day
+        (days[3], "C"),
+    ], "as_of date, code string")
+    got = {r["as_of"].day: tuple(r)[1:] for r in
+           bt.excess_returns(sel, bars, cal, days[0], days[4], horizon=2).collect()}
+    a1, b1 = 12 / 10 - 1, 4 / 5 - 1
+    assert got[1][:3] == (2, 1, a1)
+    assert got[1][3] == 2 and abs(got[1][4] - (a1 + b1) / 2) < 1e-12
+    assert abs(got[1][5] - (a1 - (a1 + b1) / 2)) < 1e-12
+    assert got[2][:3] == (1, 0, None) and got[2][3] == 3 and got[2][5] is None
+    assert got[3][:3] == (0, 0, None) and got[3][3] == 3
+    assert got[4] == (1, 0, None, 0, None, None)
+    assert got[5] == (0, 0, None, 0, None, None)
