@@ -143,3 +143,32 @@ def notice_factor_lag(notices: DataFrame, history: DataFrame, calendar: DataFram
     return (firsts.join(at_ex, "ex_date", "left").join(at_factor, "factor_day", "left")
             .select("code", "exchange", "ex_date", "first_feed_date", "factor_day",
                     (F.col("n_factor") - F.col("n_ex")).cast("int").alias("lag_days")))
+
+
+def factor_steps(history: DataFrame, notices: DataFrame) -> DataFrame:
+    """Each date after a symbol's first history row on which its factor changes.
+
+    ``step_ratio`` is the new factor over the previous one (a cash dividend or a
+    bonus issue raises the back-adjustment factor); ``noticed`` says whether a
+    dividend notice of the same code carries that date as its ex-date. The
+    notice's exchange field is not required to match, since it is sometimes
+    missing or misspelt; steps without any notice show factor changes the
+    notice-driven refresh never hears about.
+
+    A window partition is one symbol's history (one row per corporate action);
+    the notice lookup is a join on ``(code, day)`` over distinct ex-dates.
+    """
+    parsed = parse_history(history)
+    by_symbol = Window.partitionBy("symbol").orderBy("day")
+    steps = (parsed.select("symbol", "day", "factor",
+                           F.lag("factor").over(by_symbol).alias("prev_factor"))
+             .where(F.col("prev_factor").isNotNull() & (F.col("factor") != F.col("prev_factor")))
+             .withColumn("code", code_of_symbol(F.col("symbol"))))
+    ex_dates = (notices.where(F.col("ex_date").isNotNull())
+                .select("code", F.col("ex_date").alias("day")).distinct()
+                .withColumn("noticed", F.lit(True)))
+    return (steps.join(ex_dates, ["code", "day"], "left")
+            .select("symbol", "code", F.col("day").alias("step_date"), "prev_factor", "factor",
+                    F.try_divide(F.col("factor").cast("double"),
+                                 F.col("prev_factor").cast("double")).alias("step_ratio"),
+                    F.coalesce(F.col("noticed"), F.lit(False)).alias("noticed")))

@@ -59,6 +59,14 @@ def stale_factor_codes(spark: SparkSession, root: str,
     return fx.stale_factor_codes(t.stock_factors, t.factor_history, as_of)
 
 
+def factor_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of a symbol's back-adjustment factor with its ratio, and whether
+    a dividend notice of the code has that ex-date; unnoticed steps are factor
+    changes the notice-driven refresh misses."""
+    t = Tables(spark, root)
+    return fx.factor_steps(t.factor_history, t.dividend_notices)
+
+
 def skipped_notices(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return fx.skipped_notices(t.dividend_notices, t.factor_history)

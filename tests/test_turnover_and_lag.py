@@ -99,3 +99,28 @@ def test_excess_returns_against_the_market(spark):
     assert got[3][:3] == (0, 0, None) and got[3][3] == 3
     assert got[4] == (1, 0, None, 0, None, None)
     assert got[5] == (0, 0, None, 0, None, None)
+
+
+def test_factor_steps_and_their_notices(spark):
+    from decimal import Decimal
+    ts = lambda d: dt.datetime(d.year, d.month, d.day)
+    history = spark.createDataFrame([
+        ("sh600000", ts(D(2024, 1, 2)), "1.0"),
+        ("sh600000", ts(D(2024, 1, 2)), "1.0"),            # a repeated row
+        ("sh600000", ts(D(2024, 6, 3)), "1.10000000"),     # noticed under another exchange
+        ("sh600000", ts(D(2024, 9, 2)), "1.1"),            # same value again: no step
+        ("sh600000", ts(D(2025, 6, 2)), "1.21"),           # no notice
+        ("sz000001", ts(D(2024, 5, 6)), "2.0"),            # a single row has no step
+    ], "symbol string, date timestamp_ntz, hfq_factor string")
+    notices = spark.createDataFrame([
+        ("600000", "SZ", D(2024, 6, 3), D(2024, 6, 1)),
+        ("600000", None, D(2024, 6, 3), D(2024, 6, 2)),
+        ("000001", "SZ", D(2024, 5, 6), D(2024, 5, 1)),
+        ("600000", "SH", None, D(2024, 5, 1)),
+    ], "code string, exchange string, ex_date date, feed_date date")
+    got = {r["step_date"]: tuple(r) for r in fx.factor_steps(history, notices).collect()}
+    assert set(got) == {D(2024, 6, 3), D(2025, 6, 2)}
+    assert got[D(2024, 6, 3)][:5] == ("sh600000", "600000", D(2024, 6, 3),
+                                      Decimal("1.00000000"), Decimal("1.10000000"))
+    assert abs(got[D(2024, 6, 3)][5] - 1.1) < 1e-12 and got[D(2024, 6, 3)][6] is True
+    assert abs(got[D(2025, 6, 2)][5] - 1.1) < 1e-12 and got[D(2025, 6, 2)][6] is False
