@@ -77,7 +77,7 @@ def load_audit(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 12
                       adjusted_as_of(t).where(F.col("day").between(F.lit(start), F.lit(end))),
                       start, end)
     path = f"{run_dir(spark, 'load_audit')}/audit"
-    rows.coalesce(1).write.parquet(path)
+    rows.repartition(1).write.parquet(path)
     return spark.read.schema(AUDIT_SCHEMA).parquet(path)
 
 

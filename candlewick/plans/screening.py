@@ -121,7 +121,7 @@ def full_screen(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
     t, cut = _setup(spark, root, as_of, p)
     result = sc.full_screen(t.daily_bars, cut, p).withColumn("as_of", F.lit(as_of))
     path = out or f"{run_dir(spark, 'full_screen')}/selections"
-    result.coalesce(1).write.mode("overwrite").partitionBy("as_of").parquet(path)
+    result.repartition(1).write.mode("overwrite").partitionBy("as_of").parquet(path)
     return (spark.read.schema(result.schema).parquet(path).where(F.col("as_of") == F.lit(as_of))
             .select("code", "peak", "later_high"))
 

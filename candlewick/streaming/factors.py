@@ -50,7 +50,7 @@ def start_factor_refresh(notice_stream: DataFrame, history: DataFrame, stored: D
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select("code", "day", "factor")
         merged = fx.upsert_factors(current_factors(spark, snapshots, stored), fresh)
-        write_batch_once(merged.coalesce(1), snapshots, batch_id)
+        write_batch_once(merged.repartition(1), snapshots, batch_id)
 
     writer = (refresh_stream(notice_stream, history).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
