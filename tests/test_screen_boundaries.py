@@ -72,3 +72,44 @@ def test_price_ratio_exactly_one_point_one_fails(spark):
 def test_no_anchor_bar_is_no_candidate(spark):
     rows = [(dt.date(2024, 1, d), 29, 100) for d in (5, 8)] + [(dt.date(2024, 1, 9), 60, 1000)]
     assert sc.surge_candidates(sc.period_sums(bars(spark, rows), CUT, P), P).count() == 0
+
+
+def test_backtest_candidates_equal_one_date_sums_with_weekend_bars(spark, calendar):
+    from candlewick.operators import backtest as bt
+    from candlewick.sources.tables import SCHEMAS
+
+    p = ScreenParams(recent_days=2, baseline_days=5, price_ratio=Decimal("0.5"),
+                     amount_ratio=Decimal("1.0"), cap=None, anchor_day=dt.date(2024, 1, 2))
+
+    def bar(day, code, close, amount):
+        c, a = Decimal(close), Decimal(amount)
+        return (day, code, c, c, Decimal(1), a, c, c, Decimal(0), day)
+
+    days = [d for (d,) in weekdays(dt.date(2024, 1, 1), dt.date(2024, 2, 16))]
+    rows = []
+    for i, d in enumerate(days):
+        # X: level close; amount rises on the first screen date's recent days
+        rows.append(bar(d, "X", "10", "150" if d in (dt.date(2024, 1, 11), dt.date(2024, 1, 12),
+                                                     dt.date(2024, 1, 15)) else "100"))
+        for k, code in enumerate(["A", "B", "C"]):
+            seed = (i * 7 + k * 13) % 11
+            rows.append(bar(d, code, str(5 + seed), str(50 + 40 * ((i * (k + 3)) % 5))))
+    # bars stored on Saturdays; the first lies just after the first screen date's baseline cutoff
+    rows.append(bar(dt.date(2024, 1, 6), "X", "10", "10000"))
+    rows += [bar(dt.date(2024, 1, 20), "A", "30", "900"), bar(dt.date(2024, 2, 3), "B", "1", "5")]
+    rows.append(rows[0])  # a repeated row
+    bars = spark.createDataFrame(rows, SCHEMAS["daily_bars"])
+
+    first, last = dt.date(2024, 1, 15), dt.date(2024, 2, 16)
+    cands, _ = bt.backtest_candidates(bars, calendar, first, last, p)
+    got = {}
+    for r in cands.collect():
+        got.setdefault(r["as_of"], set()).add(r["code"])
+    screen_days = [d for d in days if first <= d <= last]
+    for d in screen_days:
+        cut = sc.resolve_cutoffs(calendar, d, p)
+        exp = {r["code"] for r in sc.surge_candidates(sc.period_sums(bars, cut, p), p).collect()}
+        assert got.get(d, set()) == exp, d
+    # the weekend bar sits in X's first baseline and keeps it out; without it X would pass
+    assert "X" not in got.get(first, set())
+    assert any(got.values())
