@@ -2,8 +2,8 @@
 
     python -m candlewick <job> <tables-folder> [--out PATH] [--show N] [--master URL]
 
-The job's result is written as Parquet to ``--out`` (replacing that folder), or
-its first rows are printed with ``--show``. ``python -m candlewick --list``
+The job's result is written as Parquet to ``--out`` (a new folder; an existing
+one is refused), or its first rows are printed with ``--show``. ``python -m candlewick --list``
 prints the job names.
 """
 
@@ -46,7 +46,7 @@ def main(argv=None) -> None:
     spark = build_session(master=args.master)
     df = registry[args.job](spark, args.tables)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:
         df.show(args.show or 20, truncate=False)
 

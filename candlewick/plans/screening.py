@@ -117,13 +117,17 @@ def double_wave(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
 def full_screen(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                 p: ScreenParams = DEFAULT_PARAMS, out: str | None = None) -> DataFrame:
     """The whole screen. The selected codes are written as the run's result and
-    read back, so the returned rows are the stored result."""
+    read back, so the returned rows are the stored result.
+
+    With ``out``, the result goes to its partition folder ``as_of=<date>``, so
+    ``out`` reads as a table of screens partitioned by date; a date already
+    stored there is refused rather than replaced."""
     t, cut = _setup(spark, root, as_of, p)
-    result = sc.full_screen(t.daily_bars, cut, p).withColumn("as_of", F.lit(as_of))
-    path = out or f"{run_dir(spark, 'full_screen')}/selections"
-    result.repartition(1).write.mode("overwrite").partitionBy("as_of").parquet(path)
-    return (spark.read.schema(result.schema).parquet(path).where(F.col("as_of") == F.lit(as_of))
-            .select("code", "peak", "later_high"))
+    result = sc.full_screen(t.daily_bars, cut, p).select("code", "peak", "later_high")
+    folder = out or f"{run_dir(spark, 'full_screen')}/selections"
+    path = f"{folder.rstrip('/')}/as_of={as_of.isoformat()}"
+    result.repartition(1).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
 
 
 def screen_rejections(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
