@@ -2,8 +2,10 @@
 
 A load store is one folder. Dimensions (factors, security master, staging) are
 kept as snapshot folders and the newest one is current; until a table has a
-snapshot, the seed folder's copy is current. Bars are one day-partitioned
-table. Audit, rejects and progress rows are day-partitioned and written with
+snapshot, the seed folder's copy is current. Bars: the store keeps only the
+days that loads have written, as one day-partitioned table; every other day
+reads through to the seed folder's bars, so a new store never copies the bar
+history. Audit, rejects and progress rows are day-partitioned and written with
 dynamic partition overwrite, so rerunning a day replaces its rows.
 """
 
@@ -59,14 +61,21 @@ class LoadStore:
         return f"{self.root}/bars"
 
     def bars(self) -> DataFrame:
+        """The store's own days, and the seed's bars (repeats removed) on all other days.
+
+        A day filter on the result reaches both scans: partition pruning on the
+        store's table and a pushed filter on the seed's.
+        """
+        seed = dedupe_bars(read_table(self.spark, self.seed_root, "daily_bars"))
         if not _fs_list(self.spark, self.bars_path):
-            write_day_partitions(dedupe_bars(read_table(self.spark, self.seed_root, "daily_bars")),
-                                 self.bars_path)
-        df = self.spark.read.schema(SCHEMAS["daily_bars"]).parquet(self.bars_path)
-        return df.select(*[f.name for f in SCHEMAS["daily_bars"].fields])
+            return seed
+        cols = [f.name for f in SCHEMAS["daily_bars"].fields]
+        own = self.spark.read.schema(SCHEMAS["daily_bars"]).parquet(self.bars_path).select(*cols)
+        own_days = own.select("day").distinct()
+        return own.unionByName(seed.join(own_days, "day", "left_anti").select(*cols))
 
     def replace_bar_days(self, batch: DataFrame) -> None:
-        self.bars()  # adopt the seed bars on first use
+        """Replace the batch's days whole; the seed table is never written."""
         write_day_partitions(batch, self.bars_path)
 
     # day-keyed logs ---------------------------------------------------------
