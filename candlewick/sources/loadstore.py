@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators.bars import dedupe_bars
-from candlewick.sources.store import write_day_partitions, write_snapshot
+from candlewick.sources.store import day_overlay, write_day_partitions, write_snapshot
 from candlewick.sources.tables import SCHEMAS, STAGED_SCHEMA, read_table
 
 SNAPSHOT_SCHEMAS = {"stock_factors": SCHEMAS["stock_factors"],
@@ -67,12 +67,7 @@ class LoadStore:
         store's table and a pushed filter on the seed's.
         """
         seed = dedupe_bars(read_table(self.spark, self.seed_root, "daily_bars"))
-        if not _fs_list(self.spark, self.bars_path):
-            return seed
-        cols = [f.name for f in SCHEMAS["daily_bars"].fields]
-        own = self.spark.read.schema(SCHEMAS["daily_bars"]).parquet(self.bars_path).select(*cols)
-        own_days = own.select("day").distinct()
-        return own.unionByName(seed.join(own_days, "day", "left_anti").select(*cols))
+        return day_overlay(self.spark, self.bars_path, SCHEMAS["daily_bars"], seed)
 
     def replace_bar_days(self, batch: DataFrame) -> None:
         """Replace the batch's days whole; the seed table is never written."""

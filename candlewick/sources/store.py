@@ -4,7 +4,9 @@ Parquet has no in-place update, so a changed dimension (calendar, factors,
 security master, repaired bars) is written whole as a new snapshot folder and
 readers move to it. A job never writes over a path its own plan is reading.
 The bars table is the exception: it is partitioned by day and a batch replaces
-only its own days with dynamic partition overwrite.
+only its own days with dynamic partition overwrite. A bars table written by
+loads holds only the days they wrote; ``day_overlay`` reads it over the
+original table, so starting one never copies the bar history.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ def snapshot_path(root: str, table: str) -> str:
 def write_snapshot(df: DataFrame, root: str, table: str, partitions: int | None = None) -> str:
     """Write ``df`` as a new snapshot of ``table`` and return its path."""
     path = snapshot_path(root, table)
-    out = df.coalesce(partitions) if partitions else df
+    # a shuffle to the file count keeps the stage that computes df parallel
+    out = df.repartition(partitions) if partitions else df
     out.write.mode("errorifexists").parquet(path)
     return path
 
@@ -49,3 +52,25 @@ def write_day_partitions(df: DataFrame, path: str, files_per_day: int = 1) -> No
     (clustered.sortWithinPartitions("day", "code")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
+
+
+def _has_entries(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and len(fs.listStatus(p)) > 0
+
+
+def day_overlay(spark: SparkSession, path: str, schema, base: DataFrame) -> DataFrame:
+    """The day-partitioned table at ``path`` on its own days, ``base`` on all others.
+
+    A day filter on the result reaches both sides: partition pruning on the
+    table at ``path`` and a pushed filter on ``base``'s scan. The set of the
+    table's days (one row per written day) meets ``base`` in an anti join.
+    """
+    if not _has_entries(spark, path):
+        return base
+    cols = [f.name for f in schema.fields]
+    own = spark.read.schema(schema).parquet(path).select(*cols)
+    own_days = own.select("day").distinct()
+    return own.unionByName(base.join(own_days, "day", "left_anti").select(*cols))

@@ -59,13 +59,16 @@ def test_security_sync_twice_adds_nothing(t):
 
 def test_bar_append_twice_gives_same_table(spark, t, scratch):
     path = f"{scratch}/bars"
-    pb.adopt_bars(t.daily_bars, path)
     batch = pb.adjusted_as_of(t)
     write_day_partitions(batch, path)
-    first = pb.read_bars(spark, path)
-    first_rows = sorted(map(tuple, first.collect()))
+    first_rows = sorted(map(tuple, pb.appended_bars(spark, path, t.daily_bars).collect()))
     write_day_partitions(batch, path)
-    assert sorted(map(tuple, pb.read_bars(spark, path).collect())) == first_rows
+    assert sorted(map(tuple, pb.appended_bars(spark, path, t.daily_bars).collect())) == first_rows
+    # every batch day holds the batch's rows; days outside the batch keep the stored rows
+    batch_days = {r["day"] for r in batch.select("day").distinct().collect()}
+    kept = [r for r in first_rows if r[0] not in batch_days]
+    stored = sorted(map(tuple, t.daily_bars.dropDuplicates().collect()))
+    assert kept == [r for r in stored if r[0] not in batch_days]
 
 
 def test_merge_again_is_unchanged(t):
