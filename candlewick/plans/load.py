@@ -74,7 +74,7 @@ def load_audit(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 12
     in_range = F.col("trade_date").between(start.strftime("%Y%m%d"), end.strftime("%Y%m%d"))
     raw = t.raw_quotes.where(in_range)
     rows = audit_rows(spark, raw, t.trading_days, qt.rejected_quotes(raw),
-                      adjusted_as_of(t).where(F.col("day").between(F.lit(start), F.lit(end))),
+                      adjusted_as_of(t, start, end),
                       start, end)
     path = f"{run_dir(spark, 'load_audit')}/audit"
     rows.repartition(1).write.parquet(path)
