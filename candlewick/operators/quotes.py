@@ -133,17 +133,24 @@ def quote_corrections(raw: DataFrame) -> DataFrame:
 
 
 def late_files(raw: DataFrame) -> DataFrame:
-    """File versions that landed after their trade day."""
+    """File versions that landed after their trade day.
+
+    Versions are found from three narrow columns first (one row per version
+    after a map-side partial aggregate); the distinct-row count, which has to
+    shuffle whole rows, then runs only on the rows of the late versions.
+    """
     all_cols = ["row_index", *RAW_TEXT_FIELDS]
-    per_version = raw.groupBy("source_file", "landed_at").agg(
-        F.min("trade_date").alias("trade_date"),
-        F.count_distinct(F.struct(*all_cols)).alias("rows"))
+    version = ["source_file", "landed_at"]
+    per_version = raw.groupBy(*version).agg(F.min("trade_date").alias("trade_date"))
     by_file = Window.partitionBy("source_file")
     days_late = F.datediff(F.to_date("landed_at"), compact_date(F.col("trade_date")))
-    return (per_version
+    late = (per_version
             .withColumn("is_latest", F.col("landed_at") == F.max("landed_at").over(by_file))
             .withColumn("days_late", days_late.cast("int"))
-            .where(F.col("days_late") > 0)
+            .where(F.col("days_late") > 0))
+    rows = (raw.join(late.select(*version), version, "left_semi")
+            .groupBy(*version).agg(F.count_distinct(F.struct(*all_cols)).alias("rows")))
+    return (late.join(rows, version)
             .select("source_file", "landed_at", "days_late", "rows", "is_latest"))
 
 
