@@ -55,11 +55,21 @@ def mark_duplicates(docs: DataFrame, support: float = 0.001) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame, support: float = 0.001) -> DataFrame:
-    """``docs`` without the rows that ``mark_duplicates`` does not keep."""
-    return keep_only(docs, mark_duplicates(docs, support).where("kept"))
+    """One row of ``docs`` for each distinct text: the one that ``mark_duplicates`` keeps."""
+    def named(digest):
+        return [digest.alias("_text_digest"), F.xxhash64("doc_id").alias("_id_hash")]
 
+    kept = mark_duplicates(docs, support).where("kept").select(*named(F.unhex("text_sha256")))
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    return (docs.select("*", *named(digest)).join(kept, ["_text_digest", "_id_hash"], "left_semi")
+            .dropDuplicates(["_text_digest", "_id_hash"])  # rows that repeat the one kept
+            .select(docs.columns))
 
-def keep_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id, null included, is among those of ``kept``."""
-    ids = kept.select(F.col("doc_id").alias("kept_doc_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_doc_id"]), "left_semi")
+
+def keep_only(docs: DataFrame, ids: DataFrame, among: bool = True) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is (or, with ``among=False``, is not) in ``ids``.
+
+    Rows without an id count as one document: they all stay or all go.
+    """
+    ids = ids.select(F.col("doc_id").alias("listed_doc_id"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["listed_doc_id"]), "left_semi" if among else "left_anti")
