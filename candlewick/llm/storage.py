@@ -20,6 +20,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def some_rows(df: DataFrame, rows: int, *key: str) -> DataFrame:
+    """About ``rows`` rows, or all if there are fewer, chosen by a hash of the columns ``key``.
+
+    Unlike a sorted limit, this sends nothing to a common place, however many tasks there are.
+    """
+    total = max(df.count(), 1)
+    return df.where(F.pmod(F.xxhash64(*key), F.lit(total)) < rows)
+
+
 def write_blocks(blocks: DataFrame, path: str, trailer: str, blocks_per_file: int = 0) -> None:
     """Write the single binary column of ``blocks`` as files of consecutive blocks.
 

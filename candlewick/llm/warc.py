@@ -20,12 +20,12 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.storage import read_files, write_blocks
+from candlewick.llm.storage import read_files, some_rows, write_blocks
 
 DICTIONARY_MAGIC = 0x184D2A5D  # skippable frame that holds the dictionary of the frames after it
 EMPTY_FRAME = "P*M\x18\0\0\0\0"  # skippable frame without content
 DICTIONARY_BYTES = 1 << 16
-SAMPLE_PAGES = 1_000  # pages that the dictionary is trained on, at most
+SAMPLE_PAGES = 1_000  # pages that the dictionary is trained on, about
 SAMPLE_CHARS = 16_384  # of each of them
 BLOCK_BYTES = 4 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -68,9 +68,9 @@ def records(content: bytes) -> Iterator[tuple[dict[bytes, bytes], bytes, bytes]]
 
 
 def train_dictionary(pages: DataFrame, size: int = DICTIONARY_BYTES, rows: int = SAMPLE_PAGES) -> bytes:
-    """Dictionary for records of ``pages``; empty if they are too few to train one."""
-    sample = (pages.where("html <> ''").select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS).alias("html"))
-              .orderBy(F.xxhash64("page_id", "url")).limit(rows).collect())
+    """Dictionary trained on about ``rows`` of ``pages``; empty if they are too few for one."""
+    sample = (some_rows(pages, rows, "page_id").where("html <> ''")
+              .select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS)).collect())
     samples = [record(r[0], r[1], r[2].encode(), bytes(20), None, "2000-01-01T00:00:00Z") for r in sample]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
