@@ -27,7 +27,7 @@ END = b"\n"  # stands for the end of a text; no word can be equal to it
 CLASSES = 16
 CLASS_WORDS = 16
 MODELLED = (CLASSES - 1) * CLASS_WORDS  # words with weights of their own
-HOT_WORDS = 100_000  # most frequent words, whose counts each task holds
+HOT_WORDS = 100_000  # most frequent words, whose counts each task holds, at most
 ROWS = 1 << 14  # of class weights
 WORD_ROWS = 1 << 16  # of weights within a class
 FEATURES = 6
@@ -150,17 +150,14 @@ def _token_batches(texts: Iterator[str | None], codes: Codes, size: int) -> Iter
 
 @dataclass
 class LanguageModel:
-    """A trained model. ``counts`` (word, n) is the written table of all training words."""
+    """A trained model: frequent words by rank with their counts, and the table (word, n) of all others."""
 
-    counts: DataFrame
+    rare: DataFrame
     hot: list[tuple[bytes, int]]
     tokens: int
     distinct: int
     weights: Weights
 
-    def codes(self) -> Codes:
-        return Codes({word: i for i, (word, _) in enumerate(self.hot)})
-
 
 def _round(docs: DataFrame, hot: list[tuple[bytes, int]], weights: Weights) -> Weights:
     """The weights after all tasks have updated them on ``docs``."""
@@ -199,6 +196,19 @@ def _round(docs: DataFrame, hot: list[tuple[bytes, int]], weights: Weights) -> W
     return Weights(*new)
 
 
+def _least_hot_count(counts: DataFrame) -> int:
+    """The count from which on there are at most HOT_WORDS words."""
+    step = F.floor(F.log2("n") * 32)  # few values, however large the counts
+    words, least = 0, 1 << 62
+    for size, smallest in (counts.groupBy(step.alias("step")).agg(F.count("*"), F.min("n")).orderBy(F.desc("step"))
+                           .drop("step").collect()):
+        words += size
+        if words > HOT_WORDS:
+            break
+        least = smallest
+    return least
+
+
 def train_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
     """Count all words of ``docs`` (text) and train on every text once, in ``rounds`` disjoint parts.
 
@@ -206,11 +216,12 @@ def train_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel
     """
     counts = stored(word_counts(docs), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    hot = [(bytes(word), n) for word, n in counts.orderBy(F.desc("n"), "word").limit(HOT_WORDS).collect()]
+    least = _least_hot_count(counts)
+    hot = sorted(((bytes(word), n) for word, n in counts.where(F.col("n") >= least).collect()), key=lambda w: (-w[1], w[0]))
     weights = Weights.new()
     for i in range(rounds):
         weights = _round(docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == i), hot, weights)
-    return LanguageModel(counts, hot, tokens, distinct, weights)
+    return LanguageModel(counts.where(F.col("n") < least), hot, tokens, distinct, weights)
 
 
 def _score(hot: list[tuple[bytes, int]], weights: Weights):
@@ -263,13 +274,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     own = stored(docs.select("doc_id", "text").mapInArrow(
         _score(model.hot, model.weights), f"row long, doc_id {kind}, n_tokens long, n_known long, gain double,"
         " context double, n_other long, other_gain double, rare array<long>"), "text-scores")
-    rare_counts = (model.counts.withColumn("code", F.xxhash64("word"))
-                   .where(F.col("n") <= (model.hot[-1][1] if model.hot else 0)).select("code", "n"))
-    hot_codes = F.broadcast(docs.sparkSession.createDataFrame(
-        [(bytearray(w),) for w, n in model.hot if n == model.hot[-1][1]], "word binary").select(
-            F.xxhash64("word").alias("code")))  # at most HOT_WORDS rows
     joined = (own.select("row", F.explode("rare").alias("code"))
-              .join(rare_counts.join(hot_codes, "code", "left_anti"), "code")
+              .join(model.rare.select(F.xxhash64("word").alias("code"), "n"), "code")
               .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_gain")))
     modelled = model.hot[:MODELLED]
     other_tokens = model.tokens - sum(n for _, n in modelled)

@@ -20,8 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.storage import some_rows
+
 BUCKETS = 1 << 18
-TRAINING_ROWS = 8_000  # labelled documents that a model is fitted on, at most
+TRAINING_ROWS = 8_000  # labelled documents that a model is fitted on, about
 THRESHOLD = 0.7
 SCALE = 16.0  # of the features, which are shares of a text's n-grams
 WORDS = re.compile(r"\w+|[^\w\s]+").findall
@@ -107,16 +109,14 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     """Fit a model on ``docs`` (doc_id, text) as ``labels`` (doc_id, quality 0 or 1) marks them.
 
-    Of the labelled documents, the ``rows`` first by a hash of their id are used, and
-    their order is that hash's. Rows of ``labels`` without an id or a label are
-    ignored. Without any example the model gives every text 0.5.
+    About ``rows`` of the labels are used, chosen by a hash of their id. Labels without
+    an id or other than 0 and 1 are ignored. Without any example the model gives every
+    text 0.5.
     """
-    order = F.xxhash64("labelled_id")
-    chosen = (labels.select(F.col("doc_id").alias("labelled_id"), F.col("quality").cast("int").alias("label"))
-              .where("labelled_id IS NOT NULL AND label IN (0, 1)")
-              .distinct().orderBy(order, "label").limit(rows))
-    model = (docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
-             .select("text", "label", order.alias("order"))
+    usable = (labels.select(F.col("doc_id").alias("labelled_id"), F.col("quality").cast("int").alias("label"))
+              .where("labelled_id IS NOT NULL AND label IN (0, 1)").distinct())
+    chosen = F.broadcast(some_rows(usable, rows, "labelled_id"))
+    model = (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled_id"))
              .select("text", "label").mapInArrow(_featurize, "at binary, x binary, label int")
              .withColumn("order", F.xxhash64("at", "label")).repartition(1).sortWithinPartitions("order").drop("order")
              .mapInArrow(_train, "at binary, weights binary, bias double").first())
