@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.storage import stored
-from candlewick.llm.tokens import ID, encoder
+from candlewick.llm.tokens import ID, encoder, wide
 
 CAPACITY = 4096
 ROWS_PER_GROUP = 100_000  # pieces of one length that are numbered in one task
@@ -39,17 +39,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
     Only documents longer than ``capacity`` are cut. ``ids`` holds little-endian
     unsigned 32-bit ids. A null text is empty: its one piece is the end id.
     """
-    step, end = capacity * ID.itemsize, end_id.to_bytes(4, "little")
+    step, end = capacity * ID.itemsize, end_id.to_bytes(ID.itemsize, "little")
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        own = encoder(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 512):  # ids of 512 documents at a time
                 part = batch.slice(at, 512)
                 rows, ids = [], []
                 for i, text in enumerate(part.column(1)):
-                    whole = encode(text.as_py() or "") + end
+                    whole = wide(own.encode(text.as_py() or ""), own.kind) + end
                     for n, start in enumerate(range(0, len(whole), step)):
                         piece = whole[start:start + step]
                         rows.append((i, n, start // 4, len(piece) // 4, zlib.crc32(piece)))

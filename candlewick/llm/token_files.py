@@ -67,40 +67,43 @@ def unpack_numbers(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
-    """(doc_id long, ids) of every row: little-endian unsigned 32-bit ids of the whole text, then the end id."""
-    end = end_id.to_bytes(4, "little")
+    """(doc_id long, ids) of every row: ids of the whole text, as its encoder gives them, then the end id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        own = encoder(tokenizer)
+        end = end_id.to_bytes(own.kind.itemsize, "little")
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                ids = [encode(t.as_py() or "") + end for t in part.column(1)]
+                ids = [own.encode(t.as_py() or "") + end for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column(0):
-            own = np.bincount(np.frombuffer(ids.as_py(), ID))
-            if len(own) > len(total):
-                total = np.pad(total, (0, len(own) - len(total)))
-            total[:len(own)] += own
-    at = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["id", "n"])
+def _count(kind: np.dtype):
+    """Task code: how often each id occurs in a task's documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), minlength=len(total))
+            own[:len(total)] += total
+            total = own
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["id", "n"])
+
+    return run
 
 
-def _blocks(rank_of: np.ndarray):
+def _blocks(rank_of: np.ndarray, kind: np.dtype):
     """Task code: the blocks of a task's documents, in their order."""
 
     def block(ids: list[int | None], texts: list[bytes]) -> pa.RecordBatch:
-        all_ids = np.frombuffer(b"".join(texts), ID)
+        all_ids = np.frombuffer(b"".join(texts), kind)
         control, data = pack_numbers(rank_of[all_ids])
         parts = [struct.pack(HEADER, MAGIC, len(ids), len(all_ids), len(data)), np.array([i or 0 for i in ids], "<i8").tobytes(),
-                 bytes(i is None for i in ids), np.array([len(t) // 4 for t in texts], "<u8").tobytes(), control, data]
+                 bytes(i is None for i in ids), np.array([len(t) // kind.itemsize for t in texts], "<u8").tobytes(), control, data]
         return pa.RecordBatch.from_arrays([pa.array([b"".join(parts)], pa.binary())], ["block"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +112,7 @@ def _blocks(rank_of: np.ndarray):
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 ids.append(doc_id.as_py())
                 texts.append(text.as_py())
-                size += len(texts[-1]) // 4
+                size += len(texts[-1]) // kind.itemsize
                 if size >= BLOCK_IDS:
                     yield block(ids, texts)
                     ids, texts, size = [], [], 0
@@ -126,7 +129,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     repeat a doc_id are all written, next to each other. An empty table gives no blocks.
     """
     ids = stored(tokenized(docs, tokenizer, end_id), "token-ids")
-    counts = ids.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    kind = encoder(tokenizer).kind
+    counts = ids.select("ids").mapInArrow(_count(kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     ranking = np.array([r[0] for r in counts.orderBy(F.desc("n"), "id").select("id").collect()], ID)  # the vocabulary
     spark = docs.sparkSession
     write_blocks(spark.createDataFrame([(bytearray(ranking.tobytes()),)], "block binary").coalesce(1),
@@ -134,7 +138,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     rank_of = np.zeros(int(ranking.max(initial=0)) + 1, np.uint32)
     rank_of[ranking] = np.arange(len(ranking))
     in_order = ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    write_blocks(in_order.mapInArrow(_blocks(rank_of), "block binary"), f"{path}/tokens", TRAILER, BLOCKS_PER_FILE)
+    write_blocks(in_order.mapInArrow(_blocks(rank_of, kind), "block binary"), f"{path}/tokens", TRAILER, BLOCKS_PER_FILE)
 
 
 def _documents(content: bytes, ranking: np.ndarray) -> Iterator[tuple[int | None, np.ndarray]]:

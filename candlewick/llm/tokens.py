@@ -9,18 +9,22 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
 
 WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
 OTHER_SPACE = re.compile(r"[^\S \n]").search
-REMEMBERED_WORDS = 800_000  # about 200 MB; later words are encoded each time
+REMEMBERED_WORDS = 800_000  # about 150 MB; later words are encoded each time
 ID = np.dtype("<u4")
 
 
 class Encoder:
-    """Encodes texts as bytes of little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts as bytes of little-endian ids of type ``kind``, without special tokens.
+
+    Vocabularies of up to 65,536 ids take two bytes an id, larger ones four.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
@@ -28,10 +32,12 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, ID).tobytes()
+        letter = "H" if self.kind.itemsize == 2 else "I"
+        return [struct.pack(f"<{len(e)}{letter}", *e.ids)
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
@@ -39,14 +45,19 @@ class Encoder:
         if OTHER_SPACE(text):  # such white space may join with blanks and line ends
             return self._encode([text])[0]
         words, known = WORDS(text), self.known
-        new = list(set(words).difference(known))
-        if new:
-            ids = dict(zip(new, self._encode(new)))
+        found = list(map(known.get, words))
+        if None in found:
+            new = list({word for word, ids in zip(words, found) if ids is None})
+            ids_of = dict(zip(new, self._encode(new)))
             if len(known) < REMEMBERED_WORDS:
-                known.update(ids)
-            else:
-                return b"".join([known.get(w) or ids.get(w, b"") for w in words])
-        return b"".join(map(known.__getitem__, words))
+                known.update(ids_of)
+            found = [ids_of[word] if ids is None else ids for word, ids in zip(words, found)]
+        return b"".join(found)
+
+
+def wide(ids: bytes, kind: np.dtype) -> bytes:
+    """Ids of type ``kind`` as little-endian unsigned 32-bit numbers."""
+    return ids if kind == ID else np.frombuffer(ids, kind).astype(ID).tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -19,7 +19,8 @@ def plain(path, text):
 def test_cached_encoding_equals_the_tokenizer(prose):
     for path in (token_files.byte_tokenizer(), packing.word_tokenizer()):
         for text in [*ODD, *ODD, prose(1, 500)]:
-            assert np.frombuffer(tokens.encoder(path).encode(text), tokens.ID).tolist() == plain(path, text), repr(text)
+            own = tokens.encoder(path)
+            assert np.frombuffer(own.encode(text), own.kind).tolist() == plain(path, text), repr(text)
 
 
 def test_number_coding_round_trip():
