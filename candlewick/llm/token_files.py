@@ -51,7 +51,8 @@ def pack_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
     codes = np.zeros(-(-len(numbers) // 4) * 4, np.uint8)
     codes[:len(numbers)] = extra
     control = codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
-    data = numbers.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
+    most = int(extra.max(initial=0)) + 1
+    data = numbers.view(np.uint8).reshape(-1, 4)[:, :most][np.arange(most) <= extra[:, None]]
     return control.astype(np.uint8).tobytes(), data.tobytes()
 
 
@@ -59,8 +60,8 @@ def unpack_numbers(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` numbers of ``pack_numbers``."""
     lengths = LENGTHS[control].ravel()[:n]
     starts = np.cumsum(lengths, dtype=np.int64) - lengths
-    out = np.zeros(n, np.uint32)
-    for i in range(4):
+    out = data[starts].astype(np.uint32)
+    for i in range(1, int(lengths.max(initial=1))):
         more = np.flatnonzero(lengths > i)
         out[more] |= data[starts[more] + i].astype(np.uint32) << np.uint32(8 * i)
     return out
