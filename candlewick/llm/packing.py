@@ -23,7 +23,7 @@ from candlewick.llm.storage import stored
 from candlewick.llm.tokens import ID, encoder, wide
 
 CAPACITY = 4096
-ROWS_PER_GROUP = 100_000  # pieces of one length that are numbered in one task
+TOKENS_PER_GROUP = 1 << 21  # of pieces of one length that are numbered together
 PLAN_SCHEMA = "length int, first long, last long, copies int, sequence long, at int"
 
 
@@ -118,8 +118,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
-    groups = max(counts.values(), default=0) // ROWS_PER_GROUP + 1
-    salted = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
+    groups = F.broadcast(spark.createDataFrame(
+        [(length, n * length // TOKENS_PER_GROUP + 1) for length, n in counts.items()], "group_length int, groups long"))
+    salted = (pieces.join(groups, F.col("length") == F.col("group_length"))
+              .select(*[pieces[c] for c in pieces.columns],
+                      F.pmod(F.xxhash64("doc_id", "piece"), F.col("groups")).alias("pack_group")))
     before = (Window.partitionBy("length").orderBy("pack_group")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (salted.groupBy("length", "pack_group").count()

@@ -16,7 +16,7 @@ import numpy as np
 
 WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
 OTHER_SPACE = re.compile(r"[^\S \n]").search
-REMEMBERED_WORDS = 800_000  # about 150 MB; later words are encoded each time
+REMEMBERED_WORDS = 500_000  # about 100 MB; later words are encoded each time
 ID = np.dtype("<u4")
 
 

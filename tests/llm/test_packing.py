@@ -31,7 +31,8 @@ def test_fullest_equals_all_subsets():
         assert all(n <= lengths.count(k) for k, n in used.items())
 
 
-def test_pieces_fill_sequences(spark):
+def test_pieces_fill_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TOKENS_PER_GROUP", 500)
     rng = random.Random(4)
     rows = [(i, 0, i, rng.choice([1, 2, 3, 7, 20, 55, 64, rng.randint(1, 64)])) for i in range(3000)]
     pieces = spark.createDataFrame(rows, "doc_id long, piece int, ids_crc32 long, length int")
