@@ -55,11 +55,6 @@ def adjusted_price(price: Column, factor: Column) -> Column:
     return F.round(price * factor, 4).cast(PRICE)
 
 
-def dec(value) -> Column:
-    """An exact decimal literal."""
-    return F.lit(Decimal(str(value)))
-
-
 def ratio_double(num: Column, den: Column) -> Column:
     """num / den - 1 as a double; null when den is null or zero."""
     return F.try_divide(num.cast("double"), den.cast("double")) - F.lit(1.0)

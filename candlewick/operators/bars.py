@@ -19,13 +19,6 @@ def dedupe_bars(bars: DataFrame) -> DataFrame:
     return bars.dropDuplicates(["code", "day"]).select(*BAR_COLUMNS)
 
 
-def replace_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The bars table after a batch replaces its days whole; other days untouched."""
-    batch_days = batch.select("day").distinct()
-    kept = dedupe_bars(stored).join(batch_days, "day", "left_anti")
-    return kept.unionByName(batch.select(*BAR_COLUMNS))
-
-
 def merge_bars(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Row-by-row merge of new bars into stored ones, with the action taken.
 
@@ -78,7 +71,7 @@ def price_jumps(bars: DataFrame, calendar: DataFrame, limit: Decimal) -> DataFra
     jumps = steps.where(F.coalesce(exact_jump, F.abs(ratio_double(F.col("close"), F.col("prev_close")))
                                    > F.lit(float(limit))))
     # trading days strictly between prev_day and day from the running calendar count
-    ords = day_ordinals(calendar, b.select("day").distinct())
+    ords = F.broadcast(day_ordinals(calendar, bars.select("day").distinct()))  # one row per date
     cur = ords.select("day", "n_le", "is_trading")
     prev = ords.select(F.col("day").alias("prev_day"), F.col("n_le").alias("prev_n_le"))
     return (jumps.join(cur, "day").join(prev, "prev_day")
@@ -106,9 +99,16 @@ def suspension_gaps(calendar: DataFrame, bars: DataFrame) -> DataFrame:
     loaded do not count as suspensions.
     """
     b = dedupe_bars(bars).select("code", "day")
-    market = trading_days(calendar).join(b.select("day").distinct(), "day", "left_semi")
+    bar_days = bars.select("day").distinct()
+    market = trading_days(calendar).join(bar_days, "day", "left_semi")
+    ords = F.broadcast(day_ordinals(market, bar_days))  # one row per date
     indexed = market.select("day", F.row_number().over(Window.orderBy("day")).alias("m"))
-    coded = b.join(indexed, "day")
+    # a bar on another day bounds its code's span: before the next market day if it
+    # is the first bar, after the last one if it is the last
+    of_code = Window.partitionBy("code")
+    place = (F.when(F.col("is_trading") | (F.col("day") == F.min("day").over(of_code)), F.col("n_le"))
+             .when(F.col("day") == F.max("day").over(of_code), F.col("n_le") + 1))
+    coded = b.join(ords, "day").select("code", place.alias("m")).where(F.col("m").isNotNull())
     by_code = Window.partitionBy("code").orderBy("m")
     gaps = (coded.withColumn("prev_m", F.lag("m").over(by_code))
             .where(F.col("m") - F.col("prev_m") > 1)

@@ -24,7 +24,7 @@ VALUE_FIELDS = [f for f in RAW_TEXT_FIELDS if f not in KEY]
 
 # target type of each required field, used both to validate and to cast
 FIELD_TYPES = {"open": PRICE, "high": PRICE, "low": PRICE, "close": PRICE, "rate": PRICE,
-               "volume": VOLUME, "amount": "decimal(25,3)"}
+               "volume": VOLUME, "amount": "decimal(27,5)"}
 
 
 def _type_name(t) -> str:
@@ -83,7 +83,7 @@ def stage(latest: DataFrame) -> DataFrame:
         compact_date(F.col("trade_date")).alias("day"),
         *[decimal_from_text(F.col(f), _type_name(FIELD_TYPES[f])).alias(f)
           for f in ["open", "high", "low", "close", "rate", "volume"]],
-        (decimal_from_text(F.col("amount"), "decimal(25,3)") * 1000).cast(AMOUNT).alias("amount"),
+        (decimal_from_text(F.col("amount"), "decimal(27,5)") * 1000).cast(AMOUNT).alias("amount"),
         F.to_date("landed_at").alias("load_date"),
         reject_reason().alias("reason"))
 

@@ -108,9 +108,6 @@ def candidate_series(bars: DataFrame, candidates: DataFrame, cut: Cutoffs,
                      p: ScreenParams = DEFAULT_PARAMS) -> DataFrame:
     """Recent bars of the candidates only."""
     codes = candidates.select("code")
-    if p.cap is not None:
-        # at most cap rows: a bounded broadcast that keeps the bars unshuffled
-        codes = F.broadcast(codes)
     rows = bars.where((F.col("day") > F.lit(cut.recent)) & (F.col("day") <= F.lit(cut.as_of)))
     return dedupe_bars(rows.join(codes, "code", "left_semi")).select("code", "day", "close", "volume")
 
@@ -134,12 +131,6 @@ def screen_rejections(bars: DataFrame, cut: Cutoffs, p: ScreenParams = DEFAULT_P
     return joined.select("code", stage.alias("stage"), "peak", "later_high")
 
 
-def market_pattern(bars: DataFrame, cut: Cutoffs, p: ScreenParams = DEFAULT_PARAMS) -> DataFrame:
-    """Every row of every code's recent series with the pattern's columns."""
-    series = recent_bars(bars, cut).select("code", "day", "close", "volume")
-    return pattern_rows(series, ["code"], p)
-
-
 def market_double_wave(bars: DataFrame, cut: Cutoffs, p: ScreenParams = DEFAULT_PARAMS) -> DataFrame:
     series = recent_bars(bars, cut).select("code", "day", "close", "volume")
     return double_wave(series, ["code"], p)

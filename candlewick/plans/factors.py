@@ -37,7 +37,7 @@ def factor_upsert(spark: SparkSession, root: str, start: dt.date = START,
     """Refresh the stored factors and write them as a new snapshot."""
     t = Tables(spark, root)
     fresh = refresh_factors(t.stock_factors, t.dividend_notices, t.factor_history, start, as_of)
-    path = write_snapshot(fresh, run_dir(spark, "factor_upsert"), "stock_factors", partitions=1)
+    path = write_snapshot(fresh, run_dir(spark, "factor_upsert"), "stock_factors")
     return read_snapshot(spark, path, SCHEMAS["stock_factors"])
 
 
@@ -45,7 +45,7 @@ def factor_rebuild(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024
     """Rebuild every code's factor from the history and store it as a new snapshot."""
     t = Tables(spark, root)
     rebuilt = fx.rebuild_factors(t.factor_history, as_of)
-    path = write_snapshot(rebuilt, run_dir(spark, "factor_rebuild"), "stock_factors", partitions=1)
+    path = write_snapshot(rebuilt, run_dir(spark, "factor_rebuild"), "stock_factors")
     return read_snapshot(spark, path, SCHEMAS["stock_factors"]).select("code", "day", "factor")
 
 

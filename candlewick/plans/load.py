@@ -26,6 +26,7 @@ from candlewick.operators import adjust as adj
 from candlewick.operators import factors as fx
 from candlewick.operators import quotes as qt
 from candlewick.operators import securities as sec
+from candlewick.operators.backtest import backtest_selections
 from candlewick.operators.calendar import date_spine, trading_days
 from candlewick.plans.bars import adjusted_as_of
 from candlewick.plans.factors import refresh_factors
@@ -89,7 +90,7 @@ def run_daily_load(spark: SparkSession, tables_root: str, store: LoadStore, day:
     is_trading = trading_days(t.trading_days).where(F.col("day") == F.lit(day)).limit(1).count() > 0
     if not is_trading:
         store.write_days(audit_rows(spark, raw, t.trading_days, qt.rejected_quotes(raw),
-                                    spark.createDataFrame([], "day date"), day, day), "audit")
+                                    spark.createDataFrame([], "day date"), day, day), "audit", [day])
         return spark.createDataFrame([], t.daily_bars.schema)
 
     # 1. staging and rejects
@@ -98,25 +99,27 @@ def run_daily_load(spark: SparkSession, tables_root: str, store: LoadStore, day:
                          "staged_quotes")
     rejects = latest.where(F.col("reason") != "").select("day", "ts_code", "trade_date",
                                                          "landed_at", "reason")
-    store.write_days(rejects.withColumn("day", F.lit(day)), "rejects")
+    store.write_days(rejects.withColumn("day", F.lit(day)), "rejects", [day])
     # 2. factors refreshed from the day's notices, before any adjustment
     factors = store.write(refresh_factors(store.current("stock_factors"), t.dividend_notices,
                                           t.factor_history, day, day), "stock_factors")
     # 3. adjust and replace the day's bars
     bars = adj.adjust_with_current(staged, factors)
-    store.replace_bar_days(bars)
+    store.write_days(bars, "bars", [day])
     # 4. names of new securities
     store.write(sec.sync_securities(store.current("security_master"), factors, t.code_listings),
                 "security_master")
     # 5. audit last
     stored_day = store.bars().where(F.col("day") == F.lit(day))
     store.write_days(audit_rows(spark, raw, t.trading_days, qt.rejected_quotes(raw), stored_day,
-                                day, day), "audit")
+                                day, day), "audit", [day])
     return stored_day
 
 
-def daily_load(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 6, 16)) -> DataFrame:
-    store = LoadStore(spark, run_dir(spark, "daily_load"), root)
+def daily_load(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 6, 16),
+               store: str | None = None) -> DataFrame:
+    """Load one day. Loads into the same ``store`` folder add up; without one, a new store is made."""
+    store = LoadStore(spark, store or run_dir(spark, "daily_load"), root)
     return run_daily_load(spark, root, store, day)
 
 
@@ -155,9 +158,11 @@ def backfill_bars(staged_with_keys: DataFrame, stored_factors: DataFrame,
 
 
 def run_backfill(spark: SparkSession, tables_root: str, store: LoadStore, start: dt.date,
-                 end: dt.date, chunk_days: int = 64) -> DataFrame:
+                 end: dt.date, chunk_days: int = 64, trading_only: bool = False) -> DataFrame:
     """Load every landed trade date of ``[start, end]`` in day order, chunk by chunk.
 
+    With ``trading_only``, quotes of days that the calendar lacks are left out.
+
     Each chunk replaces its days whole in the bars table, then its days are
     recorded as finished with their audit rows. A restart skips finished days.
     """
@@ -166,9 +171,12 @@ def run_backfill(spark: SparkSession, tables_root: str, store: LoadStore, start:
                                                          end.strftime("%Y%m%d")))
     days = [r["day"] for r in raw.select(_day_text().alias("day")).where(F.col("day").isNotNull())
             .distinct().orderBy("day").collect()]
+    if trading_only:
+        trading = {r["day"] for r in trading_days(t.trading_days).collect()}
+        days = [d for d in days if d in trading]
     done = {r["day"] for r in store.read_days("progress", PROGRESS_SCHEMA).select("day").collect()}
     todo = [d for d in days if d not in done]
-    stored_factors = t.stock_factors
+    stored_factors = store.current("stock_factors")  # with those of earlier runs
     ranges = notice_factor_ranges(t.dividend_notices, t.factor_history, start, end)
     for i in range(0, len(todo), chunk_days):
         chunk = todo[i:i + chunk_days]
@@ -177,13 +185,13 @@ def run_backfill(spark: SparkSession, tables_root: str, store: LoadStore, start:
         latest = qt.stage(qt.latest_versions(chunk_raw))
         staged = latest.where(F.col("reason") == "").drop("reason")
         bars = backfill_bars(staged, stored_factors, ranges).where(F.col("day").isin(chunk))
-        store.replace_bar_days(bars)
+        store.write_days(bars, "bars", chunk)
         stored = store.bars().where(F.col("day").between(F.lit(lo), F.lit(hi)))
         audit = audit_rows(spark, chunk_raw, t.trading_days, qt.rejected_quotes(chunk_raw), stored,
                            lo, hi).where(F.col("day").isin(chunk))
-        store.write_days(audit, "audit")
+        store.write_days(audit, "audit", chunk)
         store.write_days(spark.createDataFrame([(d,) for d in chunk], "day date")
-                         .withColumn("finished_at", F.current_timestamp()), "progress")
+                         .withColumn("finished_at", F.current_timestamp()), "progress", chunk)
     # final factors and names
     last = (ranges.groupBy("code").agg(F.max(F.struct("feed_date", "factor_day", "factor")).alias("v"))
             .select("code", F.col("v.factor_day").alias("day"), F.col("v.factor").alias("factor")))
@@ -194,6 +202,26 @@ def run_backfill(spark: SparkSession, tables_root: str, store: LoadStore, start:
 
 
 def daily_load_backfill(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 12, 23),
-                        end: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
-    store = LoadStore(spark, run_dir(spark, "daily_load_backfill"), root)
+                        end: dt.date = dt.date(2025, 12, 31), store: str | None = None) -> DataFrame:
+    """Load every landed day of a range, into the ``store`` folder if one is given."""
+    store = LoadStore(spark, store or run_dir(spark, "daily_load_backfill"), root)
     return run_backfill(spark, root, store, start, end)
+
+
+def load_and_screen(spark: SparkSession, root: str, first: dt.date = dt.date(2024, 12, 23),
+                    last: dt.date = dt.date(2025, 12, 31), store: str | None = None) -> DataFrame:
+    """The daily operation over a range: load each trading day, then screen as of that day.
+
+    Returns as_of, code, name, peak, later_high of every selection. A load changes only
+    its own day and a screen reads no later one, so all screens are answered from the
+    store in one job once the days are loaded. Later runs on the same ``store`` folder
+    extend it, and days loaded before stay as they are.
+    """
+    kept = LoadStore(spark, store or run_dir(spark, "load_and_screen"), root)
+    run_backfill(spark, root, kept, first, last, trading_only=True)
+    t = Tables(spark, root)
+    selected = backtest_selections(kept.bars(), t.trading_days, first, last)
+    stored_names = t.security_master.select("code", "name")
+    listed = t.code_listings.groupBy("code").agg(F.min("name").alias("listed_name"))
+    return (selected.join(stored_names, "code", "left").join(listed, "code", "left")
+            .select("as_of", "code", F.coalesce("name", "listed_name").alias("name"), "peak", "later_high"))

@@ -17,6 +17,7 @@ from candlewick.operators import screen as sc
 from candlewick.operators.calendar import cutoff_table, lookback_cutoffs
 from candlewick.params import DEFAULT_PARAMS, ScreenParams
 from candlewick.session import run_dir
+from candlewick.sources.loadstore import LoadStore
 from candlewick.sources.tables import Tables
 
 AS_OF = dt.date(2024, 12, 31)
@@ -115,18 +116,21 @@ def double_wave(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
 
 
 def full_screen(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
-                p: ScreenParams = DEFAULT_PARAMS, out: str | None = None) -> DataFrame:
+                p: ScreenParams = DEFAULT_PARAMS, out: str | None = None,
+                store: str | None = None) -> DataFrame:
     """The whole screen. The selected codes are written as the run's result and
     read back, so the returned rows are the stored result.
 
     With ``out``, the result goes to its partition folder ``as_of=<date>``, so
     ``out`` reads as a table of screens partitioned by date; a date already
-    stored there is refused rather than replaced."""
+    stored there is refused rather than replaced. With ``store``, the bars are those
+    that the daily loads left in that folder."""
     t, cut = _setup(spark, root, as_of, p)
-    result = sc.full_screen(t.daily_bars, cut, p).select("code", "peak", "later_high")
+    bars = LoadStore(spark, store, root).bars() if store else t.daily_bars
+    result = sc.full_screen(bars, cut, p).select("code", "peak", "later_high")
     folder = out or f"{run_dir(spark, 'full_screen')}/selections"
     path = f"{folder.rstrip('/')}/as_of={as_of.isoformat()}"
-    result.repartition(1).write.mode("errorifexists").parquet(path)
+    result.hint("rebalance").write.mode("errorifexists").parquet(path)
     return spark.read.schema(result.schema).parquet(path)
 
 

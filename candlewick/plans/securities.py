@@ -19,7 +19,7 @@ def security_sync(spark: SparkSession, root: str) -> DataFrame:
     """Add listed names of unnamed factor codes; write the master as a new snapshot."""
     t = Tables(spark, root)
     synced = sec.sync_securities(t.security_master, t.stock_factors, t.code_listings)
-    path = write_snapshot(synced, run_dir(spark, "security_sync"), "security_master", partitions=1)
+    path = write_snapshot(synced, run_dir(spark, "security_sync"), "security_master")
     return read_snapshot(spark, path, SCHEMAS["security_master"])
 
 

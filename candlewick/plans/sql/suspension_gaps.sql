@@ -4,9 +4,9 @@ m AS (
   FROM (SELECT DISTINCT day FROM trading_days WHERE day IN (SELECT day FROM b))
 ),
 cb AS (SELECT b.code, m.m FROM b JOIN m USING (day)),
-span AS (SELECT code, min(m) AS lo, max(m) AS hi FROM cb GROUP BY code),
+span AS (SELECT code, min(day) AS lo, max(day) AS hi FROM b GROUP BY code),
 missing AS (
-  SELECT s.code, m.m, m.day FROM span s JOIN m ON m.m > s.lo AND m.m < s.hi
+  SELECT s.code, m.m, m.day FROM span s JOIN m ON m.day > s.lo AND m.day < s.hi
   WHERE NOT EXISTS (SELECT 1 FROM cb WHERE cb.code = s.code AND cb.m = m.m)
 ),
 grp AS (SELECT *, m - row_number() OVER (PARTITION BY code ORDER BY m) AS g FROM missing)

@@ -5,16 +5,18 @@ kept as snapshot folders and the newest one is current; until a table has a
 snapshot, the seed folder's copy is current. Bars: the store keeps only the
 days that loads have written, as one day-partitioned table; every other day
 reads through to the seed folder's bars, so a new store never copies the bar
-history. Audit, rejects and progress rows are day-partitioned and written with
-dynamic partition overwrite, so rerunning a day replaces its rows.
+history. Bars, audit, rejects and progress rows are kept by day, and a load names the
+days it stores, so rerunning a day replaces its rows even when there are none now.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators.bars import dedupe_bars
-from candlewick.sources.store import day_overlay, write_day_partitions, write_snapshot
+from candlewick.sources.store import read_days, write_days, write_snapshot
 from candlewick.sources.tables import SCHEMAS, STAGED_SCHEMA, read_table
 
 SNAPSHOT_SCHEMAS = {"stock_factors": SCHEMAS["stock_factors"],
@@ -52,32 +54,22 @@ class LoadStore:
 
     def write(self, df: DataFrame, table: str) -> DataFrame:
         """Write a new snapshot and return it as the current table."""
-        write_snapshot(df, self.root, table, partitions=1)
+        write_snapshot(df, self.root, table)
         return self.current(table)
 
-    # bars -----------------------------------------------------------------
-    @property
-    def bars_path(self) -> str:
-        return f"{self.root}/bars"
-
+    # tables kept by day -----------------------------------------------------
     def bars(self) -> DataFrame:
-        """The store's own days, and the seed's bars (repeats removed) on all other days.
+        """The days that loads stored, and the seed's bars (repeats removed) on all other days.
 
         A day filter on the result reaches both scans: partition pruning on the
         store's table and a pushed filter on the seed's.
         """
         seed = dedupe_bars(read_table(self.spark, self.seed_root, "daily_bars"))
-        return day_overlay(self.spark, self.bars_path, SCHEMAS["daily_bars"], seed)
-
-    def replace_bar_days(self, batch: DataFrame) -> None:
-        """Replace the batch's days whole; the seed table is never written."""
-        write_day_partitions(batch, self.bars_path)
+        return read_days(self.spark, f"{self.root}/bars", SCHEMAS["daily_bars"], seed)
 
-    # day-keyed logs ---------------------------------------------------------
-    def write_days(self, df: DataFrame, table: str) -> None:
-        (df.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(f"{self.root}/{table}"))
+    def write_days(self, df: DataFrame, table: str, days: list[dt.date]) -> None:
+        """Replace ``days`` of a table whole, also those without rows in ``df``; the seed is never written."""
+        write_days(df, f"{self.root}/{table}", days)
 
     def read_days(self, table: str, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}") \
-            if _fs_list(self.spark, f"{self.root}/{table}") else self.spark.createDataFrame([], schema)
+        return read_days(self.spark, f"{self.root}/{table}", schema)

@@ -47,6 +47,7 @@ def write_quote_files(rows: DataFrame, path: str) -> None:
      .select("file_name", F.col("row_index").cast("string").alias("row_index"), *RAW_TEXT_FIELDS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", True).option("encoding", ENCODING)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy("file_name").csv(path))
 
 
@@ -55,6 +56,7 @@ def scan_quote_files(spark: SparkSession, path: str) -> DataFrame:
     apply_runtime_conf(spark)
     schema = T.StructType(CSV_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
     df = (spark.read.schema(schema).option("header", True).option("encoding", ENCODING)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("enforceSchema", True).csv(path))
     return df.select("file_name", F.col("row_index").cast("bigint").alias("row_index"),
                      *RAW_TEXT_FIELDS)

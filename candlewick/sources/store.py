@@ -3,8 +3,7 @@
 Parquet has no in-place update, so a changed dimension (calendar, factors,
 security master, repaired bars) is written whole as a new snapshot folder and
 readers move to it. A job never writes over a path its own plan is reading.
-The bars table is the exception: it is partitioned by day and a batch replaces
-only its own days with dynamic partition overwrite. A bars table written by
+Tables kept by day are the exception: a batch replaces only its own days. A bars table written by
 loads holds only the days they wrote; ``day_overlay`` reads it over the
 original table, so starting one never copies the bar history.
 """
@@ -16,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def snapshot_path(root: str, table: str) -> str:
@@ -23,12 +23,14 @@ def snapshot_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}/snapshot-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_snapshot(df: DataFrame, root: str, table: str, partitions: int | None = None) -> str:
-    """Write ``df`` as a new snapshot of ``table`` and return its path."""
+def write_snapshot(df: DataFrame, root: str, table: str) -> str:
+    """Write ``df`` as a new snapshot of ``table`` and return its path.
+
+    Rows are dealt out evenly; the session's advisory partition size sets how many
+    tasks write, so that a small table is one file and a large one many.
+    """
     path = snapshot_path(root, table)
-    # a shuffle to the file count keeps the stage that computes df parallel
-    out = df.repartition(partitions) if partitions else df
-    out.write.mode("errorifexists").parquet(path)
+    df.hint("rebalance").write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -37,19 +39,13 @@ def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_day_partitions(df: DataFrame, path: str, files_per_day: int = 1) -> None:
+def write_day_partitions(df: DataFrame, path: str) -> None:
     """Replace the days present in ``df`` under a day-partitioned table; others stay.
 
-    Rows are clustered by day so each day lands in ``files_per_day`` files; a
-    larger value spreads one heavy day over that many writer tasks (rows of a
-    day are split by a hash of the code).
+    Rows are clustered by day; a day that exceeds the session's advisory partition
+    size is split over several writer tasks.
     """
-    if files_per_day > 1:
-        spread = F.pmod(F.hash("code"), F.lit(files_per_day))
-        clustered = df.repartition("day", spread)
-    else:
-        clustered = df.repartition("day")
-    (clustered.sortWithinPartitions("day", "code")
+    (df.hint("rebalance", "day").sortWithinPartitions("day", "code")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
@@ -74,3 +70,36 @@ def day_overlay(spark: SparkSession, path: str, schema, base: DataFrame) -> Data
     own = spark.read.schema(schema).parquet(path).select(*cols)
     own_days = own.select("day").distinct()
     return own.unionByName(base.join(own_days, "day", "left_anti").select(*cols))
+
+
+def write_days(df: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Store ``df`` as all there is of ``days``, also of those it has no rows for.
+
+    Each write is a new attempt under ``path``; its days are listed once its rows are
+    complete, and readers take each day from the newest attempt that lists it.
+    Nothing is overwritten or deleted.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    attempt = f"attempt={stamp}-{uuid.uuid4().hex[:8]}"
+    df.hint("rebalance", "day").write.partitionBy("day").parquet(f"{path}/rows/{attempt}")
+    listed = df.sparkSession.createDataFrame([(day,) for day in days], "day date")
+    listed.coalesce(1).write.parquet(f"{path}/days/{attempt}")
+
+
+def _newest_attempts(spark: SparkSession, path: str) -> DataFrame:
+    """(day, attempt) of every day that ``write_days`` stored."""
+    return (spark.read.schema("day date, attempt string").parquet(f"{path}/days")
+            .groupBy("day").agg(F.max("attempt").alias("attempt")))
+
+
+def read_days(spark: SparkSession, path: str, schema, base: DataFrame | None = None) -> DataFrame:
+    """The rows that ``write_days`` stored, and those of ``base`` on all other days."""
+    if not isinstance(schema, T.StructType):
+        schema = T.StructType.fromDDL(schema)
+    columns = schema.names
+    if not _has_entries(spark, f"{path}/days"):
+        return spark.createDataFrame([], schema) if base is None else base.select(columns)
+    newest = _newest_attempts(spark, path)
+    stored = (spark.read.schema(T.StructType([*schema.fields, T.StructField("attempt", T.StringType())]))
+              .parquet(f"{path}/rows").join(newest, ["day", "attempt"], "left_semi").select(columns))
+    return stored if base is None else stored.unionByName(base.join(newest, "day", "left_anti").select(columns))

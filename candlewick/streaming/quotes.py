@@ -1,10 +1,7 @@
 """Streaming quote ingest and bar upsert.
 
-Both jobs start from the same stateful streaming aggregate: per quote key the
-greatest landed version seen so far (``max`` over the version struct, so any
-arrival order gives the same state). In update mode each micro-batch emits the
-keys whose latest version changed, and ``foreachBatch`` appends them, with
-their load outcome, to a version log written once per batch id.
+Both jobs append every arriving quote version, as it is, to a version log written
+once per batch id. The stream keeps no state, so a correction may land any time.
 
 The log is read merge-on-read: per key the greatest version wins, so a version
 older than one already applied never overrides it, a replayed batch changes
@@ -28,28 +25,11 @@ LOG_SCHEMA = ("ts_code string, trade_date string, landed_at timestamp_ntz, sourc
               "change string, rate string, volume string, amount string")
 
 
-def latest_version_stream(raw_stream: DataFrame, state_days: int | None = None) -> DataFrame:
-    """Streaming state: the greatest landed version per quote key.
-
-    Without ``state_days`` the state keeps every key, so a correction may arrive
-    any time later. With it, keys whose trade date is more than ``state_days``
-    behind the newest trade date seen are dropped from the state, which bounds
-    it to a window of dates; versions arriving later than that are ignored.
-    """
-    if state_days is None:
-        return qt.latest_versions(raw_stream)
-    event = F.coalesce(F.try_to_timestamp(F.col("trade_date"), F.lit("yyyyMMdd")),
-                       F.col("landed_at").cast("timestamp"))
-    timed = raw_stream.withColumn("trade_ts", event).withWatermark("trade_ts", f"{state_days} days")
-    return qt.latest_versions(timed, qt.KEY + ["trade_ts"]).drop("trade_ts")
-
-
 def start_version_log(raw_stream: DataFrame, log_path: str, checkpoint: str,
-                      rejects_path: str | None = None, available_now: bool = True,
-                      state_days: int | None = None) -> StreamingQuery:
-    """Run the latest-version aggregate and append changed keys to the version log.
+                      rejects_path: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append every arriving quote version to the version log.
 
-    Rejected versions also go to ``rejects_path`` with their reasons.
+    Versions that cannot load also go to ``rejects_path`` with their reasons.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[c.split(" ")[0] for c in LOG_SCHEMA.split(", ")]).persist()
@@ -60,8 +40,7 @@ def start_version_log(raw_stream: DataFrame, log_path: str, checkpoint: str,
             write_batch_once(rejects, rejects_path, batch_id)
         rows.unpersist()
 
-    writer = (latest_version_stream(raw_stream, state_days).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
