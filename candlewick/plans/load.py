@@ -28,10 +28,10 @@ from candlewick.operators import quotes as qt
 from candlewick.operators import securities as sec
 from candlewick.operators.backtest import backtest_selections
 from candlewick.operators.calendar import date_spine, trading_days
-from candlewick.plans.bars import adjusted_as_of
 from candlewick.plans.factors import refresh_factors
 from candlewick.session import run_dir
 from candlewick.sources.loadstore import LoadStore
+from candlewick.sources.store import read_snapshot, write_snapshot
 from candlewick.sources.tables import BAR_COLUMNS, Tables
 
 AUDIT_SCHEMA = T.StructType([
@@ -55,6 +55,12 @@ def _count_by_day(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("day").agg(F.count(F.lit(1)).alias(name))
 
 
+def resolved_versions(raw: DataFrame, folder: str) -> DataFrame:
+    """The latest version of each quote key, typed and with its reject reason, resolved once and written."""
+    latest = qt.stage(qt.latest_versions(raw))
+    return read_snapshot(raw.sparkSession, write_snapshot(latest, folder, "versions"), latest.schema)
+
+
 def audit_rows(spark: SparkSession, raw: DataFrame, calendar: DataFrame, rejects: DataFrame,
                loaded: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """One audit row per calendar date of ``[start, end]``; dates with nothing give zeros."""
@@ -74,11 +80,12 @@ def load_audit(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 12
     t = Tables(spark, root)
     in_range = F.col("trade_date").between(start.strftime("%Y%m%d"), end.strftime("%Y%m%d"))
     raw = t.raw_quotes.where(in_range)
-    rows = audit_rows(spark, raw, t.trading_days, qt.rejected_quotes(raw),
-                      adjusted_as_of(t, start, end),
-                      start, end)
-    path = f"{run_dir(spark, 'load_audit')}/audit"
-    rows.repartition(1).write.parquet(path)
+    folder = run_dir(spark, "load_audit")
+    latest = resolved_versions(raw, folder)
+    loaded = adj.adjust_as_of(latest.where(F.col("reason") == "").drop("reason"), fx.validity_ranges(t.factor_history))
+    rows = audit_rows(spark, latest, t.trading_days, latest.where(F.col("reason") != ""), loaded, start, end)
+    path = f"{folder}/audit"
+    rows.repartition(1).write.parquet(path)  # one row for each date
     return spark.read.schema(AUDIT_SCHEMA).parquet(path)
 
 
@@ -94,7 +101,7 @@ def run_daily_load(spark: SparkSession, tables_root: str, store: LoadStore, day:
         return spark.createDataFrame([], t.daily_bars.schema)
 
     # 1. staging and rejects
-    latest = qt.stage(qt.latest_versions(raw))
+    latest = resolved_versions(raw, store.root)
     staged = store.write(latest.where(F.col("reason") == "").select(*qt.STAGED_COLUMNS),
                          "staged_quotes")
     rejects = latest.where(F.col("reason") != "").select("day", "ts_code", "trade_date",
@@ -111,7 +118,7 @@ def run_daily_load(spark: SparkSession, tables_root: str, store: LoadStore, day:
                 "security_master")
     # 5. audit last
     stored_day = store.bars().where(F.col("day") == F.lit(day))
-    store.write_days(audit_rows(spark, raw, t.trading_days, qt.rejected_quotes(raw), stored_day,
+    store.write_days(audit_rows(spark, latest, t.trading_days, rejects, stored_day,
                                 day, day), "audit", [day])
     return stored_day
 
@@ -182,12 +189,12 @@ def run_backfill(spark: SparkSession, tables_root: str, store: LoadStore, start:
         chunk = todo[i:i + chunk_days]
         lo, hi = chunk[0], chunk[-1]
         chunk_raw = raw.where(F.col("trade_date").between(lo.strftime("%Y%m%d"), hi.strftime("%Y%m%d")))
-        latest = qt.stage(qt.latest_versions(chunk_raw))
+        latest = resolved_versions(chunk_raw, store.root)
         staged = latest.where(F.col("reason") == "").drop("reason")
         bars = backfill_bars(staged, stored_factors, ranges).where(F.col("day").isin(chunk))
         store.write_days(bars, "bars", chunk)
         stored = store.bars().where(F.col("day").between(F.lit(lo), F.lit(hi)))
-        audit = audit_rows(spark, chunk_raw, t.trading_days, qt.rejected_quotes(chunk_raw), stored,
+        audit = audit_rows(spark, latest, t.trading_days, latest.where(F.col("reason") != ""), stored,
                            lo, hi).where(F.col("day").isin(chunk))
         store.write_days(audit, "audit", chunk)
         store.write_days(spark.createDataFrame([(d,) for d in chunk], "day date")
