@@ -2,7 +2,8 @@
 
 The tokenizers used here split texts before white space, so a text's ids are those
 of its words, each with the white space before it, one after the other. Most words
-recur, and are looked up instead of encoded again.
+recur, and are looked up instead of encoded again. A new word of plain letters goes
+straight to the tokenizer's model, past the costly search for places to split it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import numpy as np
 
 WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
 OTHER_SPACE = re.compile(r"[^\S \n]").search
+LETTERS = "".join(map(chr, [*range(65, 91), *range(97, 123), *range(192, 215), *range(216, 247), *range(248, 256)]))
+PLAIN_WORD = re.compile(f"(\n?)( ?[{LETTERS}]+)([.,]?)").fullmatch
 REMEMBERED_WORDS = 800_000  # about 150 MB; later words are encoded each time
 ID = np.dtype("<u4")
 
@@ -34,11 +37,45 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.spelling = self._spelling()
+        self.marks = dict(zip(["", "\n", ".", ","], self._encode(["", "\n", ".", ","])))
+
+    def _pieces(self, text: str) -> list[str]:
+        """The pieces of a text that the tokenizer's model gets, as it spells them."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _spelling(self) -> dict[int, str] | None:
+        """How the model spells a blank and each letter; None if plain words aren't pieces of their own."""
+        spelling = {ord(c): "".join(self._pieces(c)) for c in " " + LETTERS}
+        whole = all(self._pieces(line + word + mark) == [*self._pieces(line), word.translate(spelling), *self._pieces(mark)]
+                    for line in ("", "\n") for word in (LETTERS, " " + LETTERS) for mark in ("", ".", ","))
+        only_special = all(t.special for t in self.tokenizer.get_added_tokens_decoder().values())
+        return spelling if whole and only_special else None
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.kind.itemsize == 2 else 'I'}", *ids)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        letter = "H" if self.kind.itemsize == 2 else "I"
-        return [struct.pack(f"<{len(e)}{letter}", *e.ids)
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [self._bytes(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of each word, which has the white space before it."""
+        found, others = {}, []
+        for word in words:
+            plain = self.spelling and PLAIN_WORD(word)
+            if plain:
+                line, bare, mark = plain.groups()
+                ids = self.known.get(bare)
+                if ids is None:
+                    ids = self._bytes([t.id for t in self.model.tokenize(bare.translate(self.spelling))])
+                found[word] = self.marks[line] + ids + self.marks[mark]
+            else:
+                others.append(word)
+        found.update(zip(others, self._encode(others)))
+        return found
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text."""
@@ -47,8 +84,7 @@ class Encoder:
         words, known = WORDS(text), self.known
         found = list(map(known.get, words))
         if None in found:
-            new = list({word for word, ids in zip(words, found) if ids is None})
-            ids_of = dict(zip(new, self._encode(new)))
+            ids_of = self._encode_words({word for word, ids in zip(words, found) if ids is None})
             if len(known) < REMEMBERED_WORDS:
                 known.update(ids_of)
             found = [ids_of[word] if ids is None else ids for word, ids in zip(words, found)]

@@ -3,11 +3,13 @@ import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from candlewick.llm import packing, token_files, tokens
 
 ODD = ["", " ", "\n", "a  b\n\n c \n", "tab\there", "It's <|endoftext|> now", "ÀÉÎ über\u00a0x", "日本語 text", "e\u0301 \u0301x",
-       " lead", "trail  ", "x" * 3000, "1234 5 6,7!! ?", "\u2028y\x85z", "ΑΣ ΣΑΣ."]
+       " lead", "trail  ", "x" * 3000, "1234 5 6,7!! ?", "\u2028y\x85z", "ΑΣ ΣΑΣ.",
+       "Plain words, and\nothers.\n Last, last. last", "Él über Ÿ ß× ÷a ña.. ña,.", "can't I'm don. 'tis"]
 
 
 def plain(path, text):
@@ -23,6 +25,19 @@ def test_cached_encoding_equals_the_tokenizer(prose):
             assert np.frombuffer(own.encode(text), own.kind).tolist() == plain(path, text), repr(text)
 
 
+def test_plain_words_go_to_the_model_only_where_they_stand_alone(tmp_path):
+    path = token_files.byte_tokenizer()
+    assert tokens.Encoder(path).spelling and tokens.Encoder(packing.word_tokenizer()).spelling
+    joined = Tokenizer.from_file(path)
+    joined.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # a text is one piece
+    joined.save(str(tmp_path / "joined.json"))
+    assert tokens.Encoder(str(tmp_path / "joined.json")).spelling is None
+    added = Tokenizer.from_file(path)
+    added.add_tokens(["word"])
+    added.save(str(tmp_path / "added.json"))
+    assert tokens.Encoder(str(tmp_path / "added.json")).spelling is None
+
+
 def test_number_coding_round_trip():
     rng = np.random.default_rng(1)
     for n in (0, 1, 3, 4, 5, 1000):
