@@ -11,18 +11,33 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
 WORDS = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
-OTHER_SPACE = re.compile(r"[^\S \n]").search
+OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 LETTERS = "".join(map(chr, [*range(65, 91), *range(97, 123), *range(192, 215), *range(216, 247), *range(248, 256)]))
 PLAIN_WORD = re.compile(f"(\n?)( ?[{LETTERS}]+)([.,]?)").fullmatch
 REMEMBERED_WORDS = 800_000  # about 150 MB; later words are encoded each time
 ID = np.dtype("<u4")
 
 
+class WordIds(dict):
+    """Ids of words, encoded when they are first looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts as bytes of little-endian ids of type ``kind``, without special tokens.
 
@@ -36,10 +51,10 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.known = WordIds(self._encode_word)
         self.model = self.tokenizer.model
         self.spelling = self._spelling()
-        self.marks = dict(zip(["", "\n", ".", ","], self._encode(["", "\n", ".", ","])))
+        self.marks = {mark: self._encode(mark) for mark in ("", "\n", ".", ",")}
 
     def _pieces(self, text: str) -> list[str]:
         """The pieces of a text that the tokenizer's model gets, as it spells them."""
@@ -58,37 +73,25 @@ class Encoder:
     def _bytes(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{'H' if self.kind.itemsize == 2 else 'I'}", *ids)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [self._bytes(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of each word, which has the white space before it."""
-        found, others = {}, []
-        for word in words:
-            plain = self.spelling and PLAIN_WORD(word)
-            if plain:
-                line, bare, mark = plain.groups()
-                ids = self.known.get(bare)
-                if ids is None:
-                    ids = self._bytes([t.id for t in self.model.tokenize(bare.translate(self.spelling))])
-                found[word] = self.marks[line] + ids + self.marks[mark]
-            else:
-                others.append(word)
-        found.update(zip(others, self._encode(others)))
-        return found
+    def _encode(self, text: str) -> bytes:
+        return self._bytes(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word with the white space before it."""
+        plain = self.spelling and PLAIN_WORD(word)
+        if not plain:
+            return self._encode(word)
+        line, bare, mark = plain.groups()
+        ids = self.known.get(bare)
+        if ids is None:
+            ids = self._bytes([t.id for t in self.model.tokenize(bare.translate(self.spelling))])
+        return self.marks[line] + ids + self.marks[mark]
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text."""
-        if OTHER_SPACE(text):  # such white space may join with blanks and line ends
-            return self._encode([text])[0]
-        words, known = WORDS(text), self.known
-        found = list(map(known.get, words))
-        if None in found:
-            ids_of = self._encode_words({word for word, ids in zip(words, found) if ids is None})
-            if len(known) < REMEMBERED_WORDS:
-                known.update(ids_of)
-            found = [ids_of[word] if ids is None else ids for word, ids in zip(words, found)]
-        return b"".join(found)
+        if any(map(text.__contains__, OTHER_SPACES)):  # such white space may join with blanks and line ends
+            return self._encode(text)
+        return b"".join(map(self.known.__getitem__, WORDS(text)))
 
 
 def wide(ids: bytes, kind: np.dtype) -> bytes:
