@@ -156,3 +156,18 @@ def market_breadth(bars: DataFrame) -> DataFrame:
         F.count(F.when(close == prev, 1)).alias("unchanged"),
         F.count(F.when(prev.isNull(), 1)).alias("first_bars"),
         F.sum("amount").alias("total_amount"))
+
+
+def period_candles(bars: DataFrame) -> DataFrame:
+    """Weekly and monthly candles of every code, for periods with at least one bar.
+
+    A week starts on its Monday, whichever month or year that lies in. Both periods
+    come from one aggregate, which combines before its shuffle.
+    """
+    periods = F.explode(F.array(*[
+        F.struct(F.lit(p).alias("period"), F.trunc("day", p).alias("period_start")) for p in ("week", "month")]))
+    return (dedupe_bars(bars).select("*", periods.alias("p")).select("*", "p.*")
+            .groupBy("code", "period", "period_start")
+            .agg(F.min_by("open", "day").alias("open"), F.max_by("close", "day").alias("close"),
+                 F.max("high").alias("high"), F.min("low").alias("low"), F.sum("volume").alias("volume"),
+                 F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("bars")))

@@ -172,3 +172,33 @@ def factor_steps(history: DataFrame, notices: DataFrame) -> DataFrame:
                     F.try_divide(F.col("factor").cast("double"),
                                  F.col("prev_factor").cast("double")).alias("step_ratio"),
                     F.coalesce(F.col("noticed"), F.lit(False)).alias("noticed")))
+
+
+def plan_check(notices: DataFrame, quotes: DataFrame, history: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Adjustment ratio that each notice's plan implies, against the factor's step on its ex-date.
+
+    ``quotes`` are staged quotes with ``ts_code``. A plan gives cash, bonus shares and
+    transferred shares per ten shares held; with the last close before the ex-date they
+    imply how far the price falls. Either ratio is null where its inputs are missing.
+    """
+    key = ["code", "ex_date", "exchange", "plan"]
+    part = {name: decimal_from_text(F.regexp_extract("plan", word + r"([0-9]+(?:\.[0-9]+)?)", 1), "decimal(18,8)")
+            for name, word in (("cash", "派"), ("bonus", "送"), ("transferred", "转增"))}
+    plans = notices.select(*key).distinct().select(
+        "*", F.concat("code", F.lit("."), F.upper("exchange")).alias("ticker"), *[c.alias(n) for n, c in part.items()])
+    q = quotes.select(F.upper("ts_code").alias("q_ticker"), F.col("day").alias("q_day"), F.col("close").alias("q_close"))
+    before = (plans.join(q, (F.col("ticker") == F.col("q_ticker")) & (F.col("q_day") < F.col("ex_date")), "left")
+              .groupBy(*key, *part).agg(F.max_by("q_close", "q_day").alias("close")))
+    cash, bonus, transferred = (F.coalesce(F.col(n), F.lit(0)).cast("decimal(18,8)") for n in part)
+    ten_after = F.col("close") * 10 - cash
+    implied = F.when(F.coalesce(*part).isNotNull() & (ten_after > 0),
+                     F.col("close").cast("double") * (10 + bonus + transferred).cast("double") / ten_after.cast("double"))
+    by_symbol = Window.partitionBy("symbol").orderBy("day")
+    steps = parse_history(history).select(
+        F.lower("symbol").alias("symbol"), F.col("day").alias("step_day"),
+        F.try_divide(F.col("factor").cast("double"), F.lag("factor").over(by_symbol).cast("double")).alias("factor_step"))
+    return (before.withColumn("implied_ratio", implied)
+            .join(steps, (symbol_of(F.col("exchange"), F.col("code")) == F.col("symbol"))
+                  & (F.col("ex_date") == F.col("step_day")), "left")
+            .select(*key, "implied_ratio", "factor_step",
+                    (F.abs(F.col("implied_ratio") - F.col("factor_step")) <= tolerance).alias("agrees")))

@@ -10,6 +10,7 @@ before the shuffle and no key ever has to gather its rows in one place.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,10 +72,11 @@ def reject_reason() -> Column:
     return F.concat_ws(",", *parts)
 
 
-def stage(latest: DataFrame) -> DataFrame:
+def stage(latest: DataFrame, *also: Column) -> DataFrame:
     """Typed quotes from resolved versions, with the reason column for rejects.
 
-    Keeps ``ts_code`` and ``exchange`` beside the staged columns.
+    Keeps ``ts_code`` and ``exchange`` beside the staged columns, and adds the
+    expressions ``also`` over the raw fields.
     """
     return latest.select(
         "ts_code", "trade_date", "landed_at",
@@ -85,7 +87,7 @@ def stage(latest: DataFrame) -> DataFrame:
           for f in ["open", "high", "low", "close", "rate", "volume"]],
         (decimal_from_text(F.col("amount"), "decimal(27,5)") * 1000).cast(AMOUNT).alias("amount"),
         F.to_date("landed_at").alias("load_date"),
-        reject_reason().alias("reason"))
+        reject_reason().alias("reason"), *also)
 
 
 def staged_quotes(raw: DataFrame, keep_keys: bool = False) -> DataFrame:
@@ -232,3 +234,40 @@ def intraday_convergence(raw: DataFrame) -> DataFrame:
                  F.count(F.when(both & F.col("same"), 1)).alias("unchanged"),
                  F.avg(F.when(both, rel)).alias("mean_abs_rel_diff"),
                  F.max(F.when(both, rel)).alias("max_abs_rel_diff")))
+
+
+def status_ranges(status: DataFrame) -> DataFrame:
+    """Board and risk warning per code as ``[valid_from, valid_to)`` ranges; the last is open."""
+    by_code = Window.partitionBy("code").orderBy("valid_from")
+    return (status.dropDuplicates(["code", "valid_from"])
+            .select("code", "board", "risk_warning", "valid_from",
+                    F.lead("valid_from").over(by_code).alias("valid_to")))
+
+
+def limit_moves(raw: DataFrame, status: DataFrame) -> DataFrame:
+    """Loadable quotes whose close reached the up or down price limit of their day.
+
+    The limit follows from the previous close, the board and the risk warning in
+    force that day. ``beyond`` marks a close past the limit, as on an ex-date whose
+    previous close was not adjusted. Quotes without a positive previous close or a
+    listing status have no limit.
+    """
+    pre_close = decimal_from_text(F.col("pre_close"), PRICE.simpleString()).alias("pre_close")
+    quotes = (stage(latest_versions(raw), pre_close)
+              .where((F.col("reason") == "") & (F.col("pre_close") > 0))
+              .select("code", "day", "close", "pre_close"))
+    s = status_ranges(status)
+    placed = quotes.join(s, (quotes["code"] == s["code"]) & (quotes["day"] >= s["valid_from"])
+                         & (s["valid_to"].isNull() | (quotes["day"] < s["valid_to"]))).drop(s["code"])
+    board = F.col("board")
+    share = (F.when(board == "BJ", F.lit(Decimal("0.30")))
+             .when(board.isin("GROWTH", "STAR"), F.lit(Decimal("0.20")))
+             .when((board == "MAIN") & F.col("risk_warning"), F.lit(Decimal("0.05")))
+             .when(board == "MAIN", F.lit(Decimal("0.10"))))
+    up, down = (F.round(F.col("pre_close") * x, 2).cast(PRICE) for x in (1 + share, 1 - share))
+    sides = F.array(
+        F.when(F.col("close") >= up, F.struct(F.lit("up").alias("side"), up.alias("limit_price"))),
+        F.when(F.col("close") <= down, F.struct(F.lit("down").alias("side"), down.alias("limit_price"))))
+    return (placed.select("day", "code", "close", F.explode(F.filter(sides, lambda x: x.isNotNull())).alias("m"))
+            .select("day", "code", "m.side", "close", "m.limit_price",
+                    (F.col("close") != F.col("m.limit_price")).alias("beyond")))

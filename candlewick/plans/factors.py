@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import factors as fx
+from candlewick.operators import quotes as qt
 from candlewick.session import run_dir
 from candlewick.sources.store import read_snapshot, write_snapshot
 from candlewick.sources.tables import SCHEMAS, Tables
@@ -78,3 +79,9 @@ def notice_factor_lag(spark: SparkSession, root: str, start: dt.date = START,
     history first carries a row for it (null while none has arrived)."""
     t = Tables(spark, root)
     return fx.notice_factor_lag(t.dividend_notices, t.factor_history, t.trading_days, start, end)
+
+
+def dividend_plan_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the factor history's step on each ex-date agrees with the announced plan."""
+    t = Tables(spark, root)
+    return fx.plan_check(t.dividend_notices, qt.staged_quotes(t.raw_quotes, keep_keys=True), t.factor_history)

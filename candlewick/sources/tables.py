@@ -52,6 +52,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "stock_factors": _struct(("day", T.DateType()), ("code", T.StringType()),
                              ("factor", FACTOR)),
     "security_master": _struct(("code", T.StringType()), ("name", T.StringType())),
+    "listing_status": _struct(("code", T.StringType()), ("valid_from", T.DateType()),
+                              ("exchange", T.StringType()), ("board", T.StringType()),
+                              ("risk_warning", T.BooleanType())),
 }
 
 STAGED_SCHEMA = _struct(("code", T.StringType()), ("day", T.DateType()),

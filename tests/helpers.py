@@ -5,7 +5,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["calendar_feed", "trading_days", "raw_quotes", "daily_bars", "factor_history",
-          "dividend_notices", "code_listings", "stock_factors", "security_master"]
+          "dividend_notices", "code_listings", "stock_factors", "security_master", "listing_status"]
 
 
 def norm(v):
