@@ -1,11 +1,14 @@
 """Maximum-entropy language model on hashed n-gram and skip features.
 
-The softmax has two factors: the class of the next word, then the word within its
-class. The most frequent words share classes of equal size; all others form one class,
-in which a word's chance follows its count plus one. Features are the words up to four
-places back and the last pair, hashed to rows of weights. Tasks each update the shared
-weights on their part of the corpus, minibatch by minibatch, and the changes are
-averaged, each row by how much it was used. Texts are scored in sparse numpy batches.
+The softmax is factored by nested classes: one choice among a few classes, then one
+among the classes within it, down to the word. The classes are drawn from the counts,
+so that frequent words need few choices, and the number of weights follows the number
+of words. Each choice starts from the counts' shares, to which the context adds the
+weights of its features: the words up to four places back and the last pair. Words
+beyond the most frequent ones share one place, in which a word's chance follows its
+count plus one. Tasks each update the shared weights on their part of the corpus,
+minibatch by minibatch, and the changes are averaged, each row by how much it was used.
+Texts are scored in sparse numpy batches.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +28,12 @@ from pyspark.sql import functions as F
 from candlewick.llm.storage import stored
 
 END = b"\n"  # stands for the end of a text; no word can be equal to it
-CLASSES = 16
-CLASS_WORDS = 16
-MODELLED = (CLASSES - 1) * CLASS_WORDS  # words with weights of their own
-HOT_WORDS = 100_000  # most frequent words, whose counts each task holds, at most
-ROWS = 1 << 14  # of class weights
-WORD_ROWS = 1 << 16  # of weights within a class
-FEATURES = 6
+BRANCHES = 8  # choices within a class
+HOT_WORDS = 100_000  # most frequent words, which have weights and whose counts each task holds, at most
+ROWS_PER_WORD = 8  # of weights, at least
+FEATURES = 5
 BATCH = 1 << 14  # tokens of an update
-RATE = 1.0
+RATE = 0.2
 ROUNDS = 2
 
 
@@ -65,15 +66,54 @@ class Codes(dict):
 
 
 @dataclass
-class Weights:
-    """Class weights (ROWS x CLASSES) and weights within classes (WORD_ROWS x CLASS_WORDS)."""
+class Classes:
+    """Nested classes of the words by rank, and of all others together as the last place.
 
-    classes: np.ndarray
-    words: np.ndarray
+    ``node`` and ``pick`` (places x levels) hold the classes that a word is in and the
+    choice to make in each, -1 where no more is needed; ``prior`` (classes x BRANCHES)
+    holds the logarithms of the choices' shares.
+    """
+
+    node: np.ndarray
+    pick: np.ndarray
+    prior: np.ndarray
 
     @staticmethod
-    def new() -> Weights:
-        return Weights(np.zeros((ROWS, CLASSES), np.float32), np.zeros((WORD_ROWS, CLASS_WORDS), np.float32))
+    def of(sizes: list[int]) -> Classes:
+        """Classes with the fewest choices a token (a Huffman code) for places of these sizes."""
+        heap = [(size, i) for i, size in enumerate(sizes)]
+        heap += [(0, -1)] * (-(len(heap) - 1) % (BRANCHES - 1))  # so that every class is full
+        heapify(heap)
+        members, shares = [], []
+        while len(heap) > 1:
+            parts = [heappop(heap) for _ in range(BRANCHES)]
+            heappush(heap, (sum(size for size, _ in parts), len(sizes) + len(members)))
+            members.append([i for _, i in parts])
+            shares.append([size for size, _ in parts])
+        paths = {len(sizes) + len(members) - 1: ()}
+        for node in reversed(range(len(members))):
+            above = paths.pop(len(sizes) + node)
+            paths.update((i, (*above, (node, pick))) for pick, i in enumerate(members[node]) if i >= 0)
+        levels = max(map(len, paths.values()))
+        steps = np.array([paths[i] + ((-1, -1),) * (levels - len(paths[i])) for i in range(len(sizes))], np.int32)
+        steps = steps.reshape(len(sizes), levels, 2)
+        part = np.array(shares, np.float64).reshape(-1, BRANCHES)
+        prior = np.where(part > 0, np.log(np.maximum(part, 1) / part.sum(axis=1, keepdims=True)), -1e9)
+        return Classes(steps[:, :, 0].copy(), steps[:, :, 1].copy(), prior.astype(np.float32))
+
+    def new_weights(self) -> np.ndarray:
+        """A row of BRANCHES weights for each hash of a feature in a class; a power of two of them."""
+        return np.zeros((1 << max(10, (ROWS_PER_WORD * len(self.node) - 1).bit_length()), BRANCHES), np.float32)
+
+    def choices(self, codes: np.ndarray, hashes: np.ndarray, rows: int):
+        """Token, class and pick of every choice, and its rows among ``rows`` of weights."""
+        place = np.minimum(codes, np.uint64(len(self.node) - 1)).astype(np.int64)
+        nodes = self.node[place]
+        token, level = np.nonzero(nodes >= 0)
+        node = nodes[token, level]
+        at = hashes[token] + node[:, None].astype(np.uint64) * np.uint64(0xA0761D6478BD642F)
+        at = (at ^ at >> np.uint64(31)) * np.uint64(0xE7037ED1A0B428DB) >> np.uint64(65 - rows.bit_length())
+        return token, node, self.pick[place[token], level], at.astype(np.int64)
 
 
 def features(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -81,57 +121,47 @@ def features(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     place = np.arange(len(codes)) - np.repeat(starts, np.diff([*starts, len(codes)]))
     out = np.zeros((len(codes), FEATURES), np.uint64)
     mixed = codes * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x632BE59BD9B4E019)
-    for back in range(1, FEATURES - 1):
-        out[back:, back] = np.where(place[back:] >= back, mixed[:-back], 0)
-    out[:, FEATURES - 1] = out[:, 1] * np.uint64(3) + out[:, 2]
-    out += np.arange(FEATURES, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    for back in range(1, FEATURES):
+        out[back:, back - 1] = np.where(place[back:] >= back, mixed[:-back], 0)
+    out[:, FEATURES - 1] = out[:, 0] * np.uint64(3) + out[:, 1]
+    out += np.arange(1, FEATURES + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     return (out ^ out >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _softmax(weights: np.ndarray, at: np.ndarray) -> np.ndarray:
-    total = weights[at[:, 0]]
-    for column in at.T[1:]:
-        total += weights[column]
+def _softmax(prior: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndarray:
+    total = prior.copy()
+    for column in at.T:
+        total += weights.take(column, axis=0)
     np.exp(total - total.max(axis=1, keepdims=True), out=total)
     return total / total.sum(axis=1, keepdims=True)
 
 
-def _rows(codes: np.ndarray, hashes: np.ndarray):
-    """Class and place of each token, and the rows of weights for both factors."""
-    common = np.flatnonzero(codes < MODELLED)
-    kind = np.full(len(codes), CLASSES - 1)
-    kind[common] = codes[common] // CLASS_WORDS
-    place = (codes[common] % CLASS_WORDS).astype(np.int64)
-    within = hashes[common] + kind[common, None].astype(np.uint64) * np.uint64(0xA0761D6478BD642F)
-    return kind, common, place, (hashes >> np.uint64(50)).astype(np.int64), \
-        ((within ^ within >> np.uint64(31)) * np.uint64(0xE7037ED1A0B428DB) >> np.uint64(48)).astype(np.int64)
-
-
 class Learner:
     """Adaptive gradient updates of a copy of the weights."""
 
-    def __init__(self, weights: Weights):
-        self.tables = [weights.classes.copy(), weights.words.copy()]
-        self.squares = [np.full_like(t, 1e-3) for t in self.tables]
-        self.used = [np.zeros(len(t), np.float32) for t in self.tables]
+    def __init__(self, classes: Classes, weights: np.ndarray):
+        self.classes, self.weights = classes, weights.copy()
+        self.squares = np.ones_like(weights)
+        self.used = np.zeros(len(weights), np.float32)
+        self.number = np.zeros(len(weights), np.int64)  # of a row among those that a batch uses
 
     def learn(self, codes: np.ndarray, starts: np.ndarray) -> None:
-        kind, _, place, rows, word_rows = _rows(codes, features(codes, starts))
-        for i, (at, target) in enumerate(((rows, kind), (word_rows, place))):
-            if len(at):
-                self._update(i, at, target)
-
-    def _update(self, i: int, at: np.ndarray, target: np.ndarray) -> None:
-        table, size = self.tables[i], len(self.tables[i])
-        error = _softmax(table, at)
-        error[np.arange(len(at)), target] -= 1
-        slope, flat = np.empty_like(table), at.ravel()
-        for column in range(table.shape[1]):
-            slope[:, column] = np.bincount(flat, np.repeat(error[:, column], at.shape[1]), size)
-        slope /= len(at)
-        self.squares[i] += slope * slope
-        table -= RATE * slope / np.sqrt(self.squares[i])
-        self.used[i] += np.bincount(flat, minlength=size)
+        _, node, pick, at = self.classes.choices(codes, features(codes, starts), len(self.weights))
+        error = _softmax(self.classes.prior.take(node, axis=0), self.weights, at)
+        error[np.arange(len(at)), pick] -= 1
+        flat = at.ravel()
+        self.number[flat] = 1
+        rows = np.flatnonzero(self.number)
+        self.number[rows] = np.arange(len(rows))
+        flat = self.number[flat]
+        self.number[rows] = 0
+        slope = np.empty((len(rows), BRANCHES), np.float32)
+        for column in range(BRANCHES):
+            slope[:, column] = np.bincount(flat, np.repeat(error[:, column], FEATURES), len(rows))
+        squares = self.squares.take(rows, axis=0) + slope * slope
+        self.squares[rows] = squares
+        self.weights[rows] = self.weights.take(rows, axis=0) - RATE * slope / np.sqrt(squares)
+        self.used[rows] += np.bincount(flat, minlength=len(rows))
 
 
 def _token_batches(texts: Iterator[str | None], codes: Codes, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -156,27 +186,27 @@ class LanguageModel:
     hot: list[tuple[bytes, int]]
     tokens: int
     distinct: int
-    weights: Weights
+    classes: Classes
+    weights: np.ndarray
 
 
-def _round(docs: DataFrame, hot: list[tuple[bytes, int]], weights: Weights) -> Weights:
+def _round(docs: DataFrame, hot: list[tuple[bytes, int]], classes: Classes, weights: np.ndarray) -> np.ndarray:
     """The weights after all tasks have updated them on ``docs``."""
     ranks, block = [word for word, _ in hot], 1 << 10
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, learner = Codes({word: i for i, word in enumerate(ranks)}), Learner(weights)
+        codes, learner = Codes({word: i for i, word in enumerate(ranks)}), Learner(classes, weights)
         texts = (text.as_py() for batch in batches for text in batch.column(0))
         for tokens, starts in _token_batches(texts, codes, BATCH):
             for at in range(0, len(tokens), 4 * BATCH):  # a very long text is learned in parts
                 own = starts[(starts >= at) & (starts < at + 4 * BATCH)] - at
                 learner.learn(tokens[at:at + 4 * BATCH], np.unique([0, *own]))
-        for i, old in enumerate((weights.classes, weights.words)):
-            used = learner.used[i][:, None]
-            change = np.hstack([(learner.tables[i] - old) * used, used]).astype(np.float32)
-            for at in range(0, len(change), block):
-                if change[at:at + block, -1].any():
-                    yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([at], pa.int32()), pa.array(
-                        [change[at:at + block].tobytes()], pa.binary())], ["part", "row", "change"])
+        for at in range(0, len(weights), block):
+            used = learner.used[at:at + block, None]
+            if used.any():
+                change = np.hstack([(learner.weights[at:at + block] - weights[at:at + block]) * used, used])
+                yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array(
+                    [change.astype(np.float32).tobytes()], pa.binary())], ["row", "change"])
 
     def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, key = None, None
@@ -184,16 +214,17 @@ def _round(docs: DataFrame, hot: list[tuple[bytes, int]], weights: Weights) -> W
             for part in batch.column("change"):
                 own = np.frombuffer(part.as_py(), np.float32).astype(np.float64)
                 total = own if total is None else total + own
-            key = [batch.column(n)[:1] for n in ("part", "row")]
-        yield pa.RecordBatch.from_arrays([*key, pa.array([total.tobytes()], pa.binary())], ["part", "row", "change"])
+            key = batch.column("row")[:1]
+        total = total.reshape(block, -1)
+        mean = (total[:, :-1] / np.maximum(total[:, -1:], 1)).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([key, pa.array([mean.tobytes()], pa.binary())], ["row", "change"])
 
-    schema = "part int, row int, change binary"
-    new = [weights.classes.copy(), weights.words.copy()]
-    summed = docs.select("text").mapInArrow(train, schema).groupBy("part", "row").applyInArrow(add, schema)
-    for part, row, change in summed.collect():  # a few MB, whatever the corpus
-        change = np.frombuffer(change, np.float64).reshape(block, -1)
-        new[part][row:row + block] += (change[:, :-1] / np.maximum(change[:, -1:], 1)).astype(np.float32)
-    return Weights(*new)
+    schema = "row int, change binary"
+    new = weights.copy()
+    summed = docs.select("text").mapInArrow(train, schema).groupBy("row").applyInArrow(add, schema)
+    for row, change in summed.collect():  # as large as the weights, 32 MB at most
+        new[row:row + block] += np.frombuffer(change, np.float32).reshape(block, -1)
+    return new
 
 
 def _least_hot_count(counts: DataFrame) -> int:
@@ -218,13 +249,15 @@ def train_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = _least_hot_count(counts)
     hot = sorted(((bytes(word), n) for word, n in counts.where(F.col("n") >= least).collect()), key=lambda w: (-w[1], w[0]))
-    weights = Weights.new()
+    others = tokens + distinct - sum(n + 1 for _, n in hot) + 1
+    classes = Classes.of([*(n + 1 for _, n in hot), others])
+    weights = classes.new_weights()
     for i in range(rounds):
-        weights = _round(docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == i), hot, weights)
-    return LanguageModel(counts.where(F.col("n") < least), hot, tokens, distinct, weights)
+        weights = _round(docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == i), hot, classes, weights)
+    return LanguageModel(counts.where(F.col("n") < least), hot, tokens, distinct, classes, weights)
 
 
-def _score(hot: list[tuple[bytes, int]], weights: Weights):
+def _score(hot: list[tuple[bytes, int]], classes: Classes, weights: np.ndarray):
     """Task code: sums over what a task knows of each text, and the hashes of its other words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,17 +270,14 @@ def _score(hot: list[tuple[bytes, int]], weights: Weights):
                 context = np.zeros(len(tokens))  # log10 of the modelled factors
                 hashes = features(tokens, starts)
                 for at in range(0, len(tokens), 4 * BATCH):
-                    kind, common, place, rows, word_rows = _rows(tokens[at:at + 4 * BATCH], hashes[at:at + 4 * BATCH])
-                    chance = _softmax(weights.classes, rows)[np.arange(len(kind)), kind].astype(np.float64)
-                    if len(common):
-                        chance[common] *= _softmax(weights.words, word_rows)[np.arange(len(common)), place]
-                    context[at:at + len(kind)] = np.log10(np.maximum(chance, 1e-30))
+                    part = slice(at, at + 4 * BATCH)
+                    token, node, pick, rows = classes.choices(tokens[part], hashes[part], len(weights))
+                    chance = _softmax(classes.prior.take(node, axis=0), weights, rows)[np.arange(len(rows)), pick]
+                    context[part] = np.bincount(token, np.log10(np.maximum(chance, 1e-30)), len(tokens[part]))
                 known = tokens < len(hot)
                 own_gain = gain[np.where(known, tokens, len(hot)).astype(np.int64)]
-                other = tokens >= min(MODELLED, len(hot))
                 sums = [np.add.reduceat(x, starts) for x in (
-                    np.ones(len(tokens), np.int64), known.astype(np.int64), own_gain, context,
-                    other.astype(np.int64), np.where(other, own_gain, 0))]
+                    np.ones(len(tokens), np.int64), known.astype(np.int64), own_gain, context)]
                 ends = np.cumsum(np.add.reduceat((~known).astype(np.int64), starts))
                 rare = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()),
                                                 pa.array(tokens[~known].view(np.int64), pa.int64()))
@@ -259,7 +289,7 @@ def _score(hot: list[tuple[bytes, int]], weights: Weights):
     return run
 
 
-SUMS = ["n_tokens", "n_known", "gain", "context", "n_other", "other_gain"]
+SUMS = ["n_tokens", "n_known", "gain", "context"]
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -272,19 +302,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     own = stored(docs.select("doc_id", "text").mapInArrow(
-        _score(model.hot, model.weights), f"row long, doc_id {kind}, n_tokens long, n_known long, gain double,"
-        " context double, n_other long, other_gain double, rare array<long>"), "text-scores")
+        _score(model.hot, model.classes, model.weights), f"row long, doc_id {kind}, n_tokens long, n_known long,"
+        " gain double, context double, rare array<long>"), "text-scores")
     joined = (own.select("row", F.explode("rare").alias("code"))
               .join(model.rare.select(F.xxhash64("word").alias("code"), "n"), "code")
               .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_gain")))
-    modelled = model.hot[:MODELLED]
-    other_tokens = model.tokens - sum(n for _, n in modelled)
-    other_words = model.distinct - len(modelled)
+    others = model.tokens + model.distinct - sum(n + 1 for _, n in model.hot) + 1
     gain = F.coalesce("more_gain", F.lit(0.0))
     return own.drop("rare").join(joined, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("gain") + gain - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.distinct + 1))))
         .alias("base_score"),
-        (F.col("context") + F.col("other_gain") + gain
-         - F.col("n_other") * F.log10(F.lit(float(other_tokens + other_words + 1)))).alias("score"))
+        (F.col("context") + gain - (F.col("n_tokens") - F.col("n_known")) * F.log10(F.lit(float(others)))).alias("score"))

@@ -42,19 +42,30 @@ def test_words_beyond_the_hot_list_are_looked_up(spark, documents, prose, monkey
 
 def test_chances_of_the_next_word_add_up_to_one():
     rng = np.random.default_rng(1)
-    w = language_model.Weights.new()
-    w.classes += rng.normal(size=w.classes.shape).astype(np.float32)
-    w.words += rng.normal(size=w.words.shape).astype(np.float32)
-    total = 0.0
-    for word in [*range(language_model.MODELLED), language_model.MODELLED]:  # the last one: all others
-        tokens = np.array([7, 300, 12, 12, word], np.uint64)
-        kind, common, place, rows, word_rows = language_model._rows(
-            tokens, language_model.features(tokens, np.array([0])))
-        chance = language_model._softmax(w.classes, rows)[-1, kind[-1]]
-        if word < language_model.MODELLED:
-            chance = chance * language_model._softmax(w.words, word_rows)[-1, place[-1]]
-        total += chance
-    assert abs(total - 1) < 1e-4
+    for words in (0, 1, 7, 8, 700):
+        sizes = rng.integers(1, 1000, words + 1)  # the last one: all other words
+        classes = language_model.Classes.of(sizes.tolist())
+        weights = classes.new_weights()
+        for scale in (0, 1):
+            weights += scale * rng.normal(size=weights.shape).astype(np.float32)
+            chances = []
+            for word in range(words + 1):
+                tokens = np.array([7, 300, 12, 12, word], np.uint64)
+                token, node, pick, rows = classes.choices(
+                    tokens, language_model.features(tokens, np.array([0])), len(weights))
+                chance = language_model._softmax(classes.prior[node], weights, rows)[np.arange(len(rows)), pick]
+                chances.append(np.prod(chance[token == 4]))
+            assert abs(sum(chances) - 1) < 1e-4
+            assert scale or np.allclose(chances, sizes / sizes.sum(), rtol=1e-4)  # without weights: the counts' shares
+
+
+def test_context_counts_for_words_of_every_rank(documents):
+    pairs = [(f"left{i}", f"right{i}") for i in range(1500)]
+    model = language_model.train_language_model(documents([(i, " ".join(pairs[i % 1500])) for i in range(15_000)]))
+    assert len(model.weights) >= len(model.hot) == 3001
+    rows = [(i, f"{pairs[i][0]} {pairs[i - 700 * (i % 2)][1]}") for i in range(1500)]  # every second one is mixed up
+    found = {r["doc_id"]: r["score"] for r in language_model.score_texts(documents(rows), model).collect()}
+    assert sum(found[i] for i in range(0, 1500, 2)) / 750 > sum(found[i] for i in range(1, 1500, 2)) / 750 + 0.1
 
 
 def test_empty_tables(documents):
