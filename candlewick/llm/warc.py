@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.storage import read_files, some_rows, write_blocks
+from candlewick.llm.storage import read_files, write_blocks
 
 DICTIONARY_MAGIC = 0x184D2A5D  # skippable frame that holds the dictionary of the frames after it
 EMPTY_FRAME = "P*M\x18\0\0\0\0"  # skippable frame without content
@@ -68,9 +68,13 @@ def records(content: bytes) -> Iterator[tuple[dict[bytes, bytes], bytes, bytes]]
 
 
 def train_dictionary(pages: DataFrame, size: int = DICTIONARY_BYTES, rows: int = SAMPLE_PAGES) -> bytes:
-    """Dictionary trained on about ``rows`` of ``pages``; empty if they are too few for one."""
-    sample = (some_rows(pages, rows, "page_id").where("html <> ''")
-              .select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS)).collect())
+    """Dictionary trained on about ``rows`` of the distinct ``pages``; empty if they are too few for one."""
+    known = pages.where("html <> ''").withColumn("hash", F.xxhash64("page_id", "url", "html"))
+    total = max(known.agg(F.approx_count_distinct("hash")).first()[0], 1)
+    sample = (known.where(F.pmod(F.xxhash64("hash"), F.lit(total)) < rows)
+              .select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS), "hash")
+              .dropDuplicates(["hash"]).collect())
+    sample.sort(key=lambda r: r["hash"])
     samples = [record(r[0], r[1], r[2].encode(), bytes(20), None, "2000-01-01T00:00:00Z") for r in sample]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()

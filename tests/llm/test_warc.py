@@ -1,13 +1,23 @@
 import base64
 import hashlib
 
+import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from candlewick.llm import warc
 
 PAGES = "page_id long, url string, html string"
 
 
+@pytest.fixture
+def samples(monkeypatch):
+    """The records that dictionaries are trained on."""
+    seen, train = [], zstandard.train_dictionary
+    monkeypatch.setattr(zstandard, "train_dictionary", lambda size, given: seen.extend(given) or train(size, given))
+    return seen
+
+
 def test_archives_round_trip(spark, tmp_path, prose):
     rows = [(i, f"http://example.org/{i}", f"<p>{prose(i % 150, 80)}</p>") for i in range(400)]
     rows += [(900, None, None), (901, "x://a b\r\nWARC-Type: y\u00e9", ""), (902, "u", "\r\n\r\nWARC/1.1\r\n é\0"),
@@ -53,3 +63,12 @@ def test_files_are_plain_zstandard_with_a_leading_dictionary(spark, tmp_path, pr
         shared = zstandard.ZstdCompressionDict(content[8:8 + size])
         first = zstandard.ZstdDecompressor(dict_data=shared).decompressobj().decompress(content[8 + size:])
         assert first.startswith(b"WARC/1.1\r\n") and first.count(b"WARC/1.1\r\n") == 1  # a record is a frame
+
+
+def test_dictionary_sample_is_bounded_without_ids_and_with_repeats(spark, samples):
+    pages = spark.range(20_000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(7)).alias("page_id"), F.lit("u").alias("url"),
+        F.when(F.col("id") % 4 == 0, F.lit("the same page")).otherwise(F.concat(F.lit("page "), "id")).alias("html"))
+    warc.train_dictionary(pages, rows=100)
+    assert 50 < len(samples) < 200
+    assert len(set(samples)) == len(samples)
