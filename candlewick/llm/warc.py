@@ -26,7 +26,7 @@ DICTIONARY_MAGIC = 0x184D2A5D  # skippable frame that holds the dictionary of th
 EMPTY_FRAME = "P*M\x18\0\0\0\0"  # skippable frame without content
 DICTIONARY_BYTES = 1 << 16
 SAMPLE_PAGES = 1_000  # pages that the dictionary is trained on, about
-SAMPLE_CHARS = 16_384  # of each of them
+SAMPLE_CHARS = 16_384  # of each of them, from any place
 BLOCK_BYTES = 4 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FIELD = re.compile(rb"([^:\r\n]+): ?([^\r\n]*)\r\n")
@@ -71,8 +71,10 @@ def train_dictionary(pages: DataFrame, size: int = DICTIONARY_BYTES, rows: int =
     """Dictionary trained on about ``rows`` of the distinct ``pages``; empty if they are too few for one."""
     known = pages.where("html <> ''").withColumn("hash", F.xxhash64("page_id", "url", "html"))
     total = max(known.agg(F.approx_count_distinct("hash")).first()[0], 1)
+    spare = F.greatest(F.length("html") - SAMPLE_CHARS, F.lit(0))
+    piece = F.col("html").substr((F.pmod(F.xxhash64("hash", F.lit(1)), spare + 1) + 1).cast("int"), F.lit(SAMPLE_CHARS))
     sample = (known.where(F.pmod(F.xxhash64("hash"), F.lit(total)) < rows)
-              .select("page_id", "url", F.substring("html", 1, SAMPLE_CHARS), "hash")
+              .select("page_id", "url", piece, "hash")
               .dropDuplicates(["hash"]).collect())
     sample.sort(key=lambda r: r["hash"])
     samples = [record(r[0], r[1], r[2].encode(), bytes(20), None, "2000-01-01T00:00:00Z") for r in sample]

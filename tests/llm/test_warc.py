@@ -72,3 +72,10 @@ def test_dictionary_sample_is_bounded_without_ids_and_with_repeats(spark, sample
     warc.train_dictionary(pages, rows=100)
     assert 50 < len(samples) < 200
     assert len(set(samples)) == len(samples)
+
+
+def test_dictionary_learns_from_all_parts_of_long_pages(spark, samples):
+    rows = [(i, "u", "head " * 8_000 + "tail " * 8_000) for i in range(60)]
+    warc.train_dictionary(spark.createDataFrame(rows, PAGES))
+    assert len(samples) == 60
+    assert all(10 < sum(word in s for s in samples) < 60 for word in (b"head", b"tail"))
