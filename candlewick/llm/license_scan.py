@@ -5,6 +5,8 @@ words. MinHash bands of one value each retrieve the notices that share a shingle
 a window: a window holding one shingle of a notice collides in a given band with
 probability 1/2 at least, so that all bands miss it once in 2^20 times. Around each
 hit, the share of the notice's shingles that the text really holds is then computed.
+Licenses often share most of their words, so each window counts for the notice that
+the text holds best there, and of equal ones for the longest.
 """
 
 from __future__ import annotations
@@ -28,6 +30,14 @@ NOTICES = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software"
                          " Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("GPL-2.0-or-later", "under the terms of the GNU General Public License as published by the Free Software"
+                         " Foundation; either version 2 of the License, or (at your option) any later version"),
+    ("AGPL-3.0-or-later", "under the terms of the GNU Affero General Public License as published by the Free Software"
+                          " Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("LGPL-3.0-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software"
+                          " Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("LGPL-2.1-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software"
+                          " Foundation; either version 2.1 of the License, or (at your option) any later version"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"
                      " provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -66,7 +76,8 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
     ``notices`` lists (license, text); a license may have several. ``containment`` is
     the share of a notice's shingles that stand close together in the document, 0.8 at
     least, and ``first_word`` the number of the window that holds most of them; of a
-    license found more than once the best place is given. A null text holds nothing.
+    license found more than once the best place is given. Where notices overlap, only
+    the one held best is found. A null text holds nothing.
     Rows that repeat a doc_id count as one document; an empty table gives no rows.
     """
     notices = NOTICES if notices is None else notices
@@ -76,14 +87,17 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
               .withColumn("words", F.filter(_words(F.col("notice")), lambda w: w != "")).where("size(words) > 0"))
     keys = F.broadcast(_band_values(listed, 1).select(
         "value", "license", F.size("words").alias("length"), _shingles(F.col("words")).alias("wanted")).distinct())
-    texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("copy"), _words(F.col("text")).alias("words"))
     start = F.greatest(F.col("at") - F.col("length"), F.lit(0))
     hits = (_band_values(texts, STRIDE).join(keys, "value")
-            .select("doc_id", "license", "at", "wanted",
+            .select("doc_id", "copy", "license", "at", "length", "wanted",
                     F.slice("words", start + 1, 2 * F.col("length") + SHINGLE + 1).alias("around"))
-            .groupBy("doc_id", "license", "at", "wanted").agg(F.first("around").alias("around")))
+            .groupBy("doc_id", "copy", "license", "at", "length", "wanted").agg(F.first("around").alias("around")))
     share = F.size(F.array_intersect("wanted", _shingles(F.col("around")))) / F.size("wanted")
-    return (hits.select("doc_id", "license", "at", share.alias("containment"))
-            .where(F.col("containment") >= MIN_CONTAINMENT).groupBy("doc_id", "license")
+    best = (hits.select("doc_id", "copy", "license", "at", "length", share.alias("containment"))
+            .where(F.col("containment") >= MIN_CONTAINMENT).groupBy("doc_id", "copy", "at")
+            .agg(F.max(F.struct("containment", "length", "license")).alias("best"))
+            .select("doc_id", "at", "best.containment", "best.license"))
+    return (best.groupBy("doc_id", "license")
             .agg(F.max("containment").alias("containment"), F.min_by("at", F.struct(-F.col("containment"), "at"))
                  .cast("long").alias("first_word")))

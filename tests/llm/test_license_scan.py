@@ -11,6 +11,7 @@ def test_every_notice_is_found_at_any_place(documents, prose):
     found = scan(documents(rows))
     for n, (license_id, _) in enumerate(license_scan.NOTICES):
         assert all(found.get((10 * n + k, license_id)) == 1.0 for k in (0, 1, 2, 33))
+    assert len(found) == 4 * len(license_scan.NOTICES)  # and no other license
 
 
 def test_containment_decides(documents):
