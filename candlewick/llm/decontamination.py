@@ -3,8 +3,8 @@
 Latent semantic retrieval: the items are cut into passages and weighted by TF-IDF,
 with word counts over all documents. A randomised singular value decomposition,
 whose products are summed over tasks, gives a small space in which overlapping
-windows of each document are compared with the passages by cosine. Candidates are
-then read word by word: the longest common subsequence must hold most of the item,
+windows of each document, about as long as the passage, are compared with the
+passages by cosine. Candidates are then read word by word: the longest common subsequence must hold most of the item,
 and its answer must be there.
 """
 
@@ -23,9 +23,11 @@ from candlewick.llm.exact_dedup import keep_only
 from candlewick.llm.storage import stored
 
 WORDS = re.compile(r"\w+").findall
-STEP = 32  # words; a window is two steps
+STEP = 32  # words; the longest windows are two steps
 TERMS = 1 << 15  # rows of the latent space; more words than that share them
-RANK = 256
+RANK = 256  # at least
+MAX_RANK = 1024
+PASSAGES_PER_RANK = 8  # more passages need a larger space
 EXTRA = 16  # columns of the random sketch beyond the rank
 MIN_COSINE = 0.5
 MIN_COMMON = 0.7  # share of an item's words that a document must hold in order
@@ -33,6 +35,16 @@ MIN_ANSWER = 0.7  # share of the answer's words that must be there
 ITEMS_PER_PASS = 20_000  # items that are held in memory and searched for at a time
 
 
+def window_of(length: int) -> tuple[int, int]:
+    """Words of a step, and steps of a window, for a passage of ``length`` words."""
+    if length >= 2 * STEP:
+        return STEP, 2
+    if length < 4:
+        return 1, 2
+    step = 1 << (length // 4).bit_length() - 1
+    return step, 4 if length < 5 * step else 6
+
+
 def words_of(text: str | None) -> list[str]:
     return WORDS((text or "").lower())
 
@@ -158,22 +170,35 @@ class Searcher:
         self.items = items
         vectors = idf[:, None] * space[np.arange(len(idf)) % len(space)]
         self.vectors = np.vstack([vectors, np.zeros((1, space.shape[1]))]).astype(np.float32)  # -1: none
-        self.targets = self._unit(np.array([self.vectors[p].sum(axis=0) for p in items.passages])).T
+        targets = self._unit(np.array([self.vectors[p].sum(axis=0) for p in items.passages]))
+        kinds: dict[tuple[int, int], list[int]] = {}
+        for i, passage in enumerate(items.passages):
+            kinds.setdefault(window_of(len(passage)), []).append(i)
+        self.kinds = [(*kind, targets[own].T, items.passage_item[own]) for kind, own in sorted(kinds.items())]
 
     @staticmethod
     def _unit(rows: np.ndarray) -> np.ndarray:
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(first word of the window, item) of similar windows; ``words`` fills whole steps."""
-        for at in range(0, len(words), 1024 * STEP):  # blocks share one step
-            part = words[at:at + 1025 * STEP].reshape(-1, STEP)
-            steps = np.zeros((len(part) + 1, self.vectors.shape[1]), np.float32)
-            for column in part.T:
-                steps[:-1] += self.vectors[column]
-            near = self._unit(steps[:-1] + steps[1:]) @ self.targets > MIN_COSINE
-            for window, passage in zip(*np.nonzero(near)):
-                yield at + int(window) * STEP, int(self.items.passage_item[passage])
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(first word of the window, its words, item) of similar windows; ``words`` fills whole steps."""
+        words = np.concatenate([words, np.full(2 * STEP, -1, np.int32)])
+        for at in range(0, len(words) - 2 * STEP, 256 * STEP):  # blocks share the length of a window
+            part, size = words[at:at + 258 * STEP], self.kinds[0][0]
+            sums = np.zeros((len(part) // size, self.vectors.shape[1]), np.float32)
+            for column in part.reshape(-1, size).T:
+                sums += self.vectors.take(column, axis=0)
+            for step, steps, targets, items in self.kinds:
+                while size < step:
+                    sums, size = sums[::2] + sums[1::2], 2 * size
+                n = (len(part) - 2 * STEP) // step
+                windows = sums[:n] + sums[1:n + 1]
+                for more in range(2, steps):
+                    windows += sums[more:n + more]
+                windows = self._unit(windows)
+                for low in range(0, n, 1024):
+                    for window, passage in zip(*np.nonzero(windows[low:low + 1024] @ targets > MIN_COSINE)):
+                        yield at + (low + int(window)) * step, steps * step, int(items[passage])
 
     def check(self, words: np.ndarray, item: int) -> float:
         """Share of the item's words that ``words`` holds in order; 0 without its answer."""
@@ -192,10 +217,10 @@ class Searcher:
         for start, own in zip(starts, encoded):
             words[start:start + len(own)] = own
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for at, item in self.candidates(words):
+        for at, size, item in self.candidates(words):
             text = int(np.searchsorted(starts, at, "right")) - 1
             margin, first = len(self.items.words[item]), at - int(starts[text])
-            share = self.check(encoded[text][max(0, first - margin):first + 2 * STEP + margin], item)
+            share = self.check(encoded[text][max(0, first - margin):first + size + margin], item)
             if share >= MIN_COMMON and (share, -first) > best.get((text, item), (0.0, 0)):
                 best[text, item] = share, -first
         return [(text, item, -first, share) for (text, item), (share, first) in sorted(best.items())]
@@ -211,7 +236,8 @@ def _find_in_pass(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passages = docs.sparkSession.createDataFrame(
         [(bytearray(at.astype(np.int32).tobytes()), bytearray((x / np.linalg.norm(x)).astype(np.float32).tobytes()))
          for at, x in weighted], "term binary, weight binary")
-    searcher = Searcher(items, idf, latent_space(passages, terms)) if items.passages else None
+    rank = min(max(RANK, len(items.passages) // PASSAGES_PER_RANK), MAX_RANK)
+    searcher = Searcher(items, idf, latent_space(passages, terms, rank)) if items.passages else None
     item_ids = pa.array(items.ids, pa.int64())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +260,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, first_word, common for each benchmark item found in a document.
 
     ``benchmark`` has item_id (whole number) and text. ``first_word`` numbers the word
-    at which the matching window of 64 words starts; ``common`` is the share of the
+    at which the matching window starts; ``common`` is the share of the
     item's words that the document holds there in the same order. Null or wordless
     texts match nothing. Repeated rows give repeated results; a row without an id is
     searched too, and its null id returned. Empty tables give no rows.

@@ -70,3 +70,18 @@ def test_latent_space_holds_the_leading_singular_vectors(spark):
     space = decontamination.latent_space(rows, 40, rank=5)
     exact = np.linalg.svd(matrix)[2][:5]
     assert np.allclose(np.linalg.svd(exact @ space)[1], 1, atol=1e-3)
+
+
+def test_short_items_are_found_in_long_texts(spark, documents):
+    rng = np.random.default_rng(4)
+    words = np.array([f"w{i}" for i in range(20_000)])
+    share = 1 / np.arange(10, 20_010)
+
+    def text(n):
+        return " ".join(rng.choice(words, n, p=share / share.sum()))
+
+    items = [text(rng.integers(8, 21)) for _ in range(3000)]
+    docs = documents([(i, " ".join(f"{text(rng.integers(40, 90))} {item}" for item in items[10 * i:10 * i + 10]) + " " + text(70))
+                      for i in range(300)])
+    found = leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert len({(i // 10, i) for i in range(3000)} - found) <= 3
