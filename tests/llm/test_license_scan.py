@@ -26,3 +26,9 @@ def test_short_notices_and_empty_tables(documents):
     assert scan(documents([(1, "Public domain"), (2, "other words")]), notices=[("PD", "public domain.")]) == {(1, "PD"): 1.0}
     assert scan(documents([])) == {}
     assert scan(documents([(1, "x")]), notices=[("none", " ")]) == {}
+
+
+def test_short_notices_inside_longer_texts(documents, prose):
+    tag = "SPDX-License-Identifier: MIT"
+    rows = [(k, f"{prose(k, k)} {tag} {prose(k, 9)}") for k in range(4)] + [(9, f"{prose(1, 6)} {tag}"), (10, f"{prose(1, 7)} {tag}")]
+    assert scan(documents([*rows, (11, f"{tag}-0")])) == {(k, "MIT"): 1.0 for k, _ in rows} | {(11, "MIT-0"): 1.0}
