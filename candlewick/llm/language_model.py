@@ -13,6 +13,7 @@ Texts are scored in sparse numpy batches.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -178,6 +180,16 @@ def _token_batches(texts: Iterator[str | None], codes: Codes, size: int) -> Iter
         yield np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)), np.array(starts)
 
 
+def _packed(classes: Classes, weights: np.ndarray) -> bytes:
+    """What tasks get of a model; each executor keeps a copy on disk. Half precision is ample for weights."""
+    return zstandard.compress(pickle.dumps((classes, weights.astype(np.float16))))
+
+
+def _unpacked(packed: bytes) -> tuple[Classes, np.ndarray]:
+    classes, weights = pickle.loads(zstandard.decompress(packed))
+    return classes, weights.astype(np.float32)
+
+
 @dataclass
 class LanguageModel:
     """A trained model: frequent words by rank with their counts, and the table (word, n) of all others."""
@@ -192,9 +204,10 @@ class LanguageModel:
 
 def _round(docs: DataFrame, hot: list[tuple[bytes, int]], classes: Classes, weights: np.ndarray) -> np.ndarray:
     """The weights after all tasks have updated them on ``docs``."""
-    ranks, block = [word for word, _ in hot], 1 << 10
+    ranks, block, packed = [word for word, _ in hot], 1 << 10, _packed(classes, weights)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, weights = _unpacked(packed)
         codes, learner = Codes({word: i for i, word in enumerate(ranks)}), Learner(classes, weights)
         texts = (text.as_py() for batch in batches for text in batch.column(0))
         for tokens, starts in _token_batches(texts, codes, BATCH):
@@ -259,8 +272,10 @@ def train_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel
 
 def _score(hot: list[tuple[bytes, int]], classes: Classes, weights: np.ndarray):
     """Task code: sums over what a task knows of each text, and the hashes of its other words."""
+    packed = _packed(classes, weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, weights = _unpacked(packed)
         codes = Codes({word: i for i, (word, _) in enumerate(hot)})
         gain = np.log10(np.array([n for _, n in hot] + [0], np.float64) + 1)  # by rank
         row = TaskContext.get().partitionId() << 40
