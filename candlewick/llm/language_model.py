@@ -217,18 +217,19 @@ def _round(docs: DataFrame, hot: list[tuple[bytes, int]], classes: Classes, weig
         for at in range(0, len(weights), block):
             used = learner.used[at:at + block, None]
             if used.any():
-                change = np.hstack([(learner.weights[at:at + block] - weights[at:at + block]) * used, used])
+                change = (learner.weights[at:at + block] - weights[at:at + block]).astype(np.float16)
                 yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array(
-                    [change.astype(np.float32).tobytes()], pa.binary())], ["row", "change"])
+                    [change.tobytes() + used.tobytes()], pa.binary())], ["row", "change"])
 
     def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, key = None, None
         for batch in tables:
             for part in batch.column("change"):
-                own = np.frombuffer(part.as_py(), np.float32).astype(np.float64)
+                data = part.as_py()
+                used = np.frombuffer(data, np.float32, offset=2 * BRANCHES * block).astype(np.float64)[:, None]
+                own = np.hstack([np.frombuffer(data, np.float16, BRANCHES * block).reshape(block, -1) * used, used])
                 total = own if total is None else total + own
             key = batch.column("row")[:1]
-        total = total.reshape(block, -1)
         mean = (total[:, :-1] / np.maximum(total[:, -1:], 1)).astype(np.float32)
         yield pa.RecordBatch.from_arrays([key, pa.array([mean.tobytes()], pa.binary())], ["row", "change"])
 
