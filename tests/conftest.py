@@ -1,15 +1,8 @@
-import os
-
 import pytest
 
 from candlewick.session import build_session, work_dir
 
 
-def data_dir(name: str) -> str:
-    """A folder of tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[*]", shuffle_partitions=8)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import screen as sc
 from candlewick.plans import screening, securities
 from candlewick.sources.tables import Tables
-from conftest import data_dir
+from helpers import data_dir
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

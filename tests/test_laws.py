@@ -20,7 +20,7 @@ from candlewick.sources import jdbc, quote_csv
 from candlewick.sources.loadstore import LoadStore
 from candlewick.sources.store import write_day_partitions
 from candlewick.sources.tables import Tables
-from conftest import data_dir
+from helpers import data_dir
 
 
 def same(a, b):

@@ -8,7 +8,7 @@ import pytest
 from candlewick.operators import screen as sc
 from candlewick.plans.bars import adjusted_as_of
 from candlewick.sources.tables import Tables
-from conftest import data_dir
+from helpers import data_dir
 
 
 def plan_text(df):

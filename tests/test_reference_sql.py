@@ -5,8 +5,7 @@ import importlib
 import pytest
 
 from candlewick.plans.reference_sql import all_reference_sql
-from helpers import canon, duck_rows, spark_rows
-from conftest import data_dir
+from helpers import canon, data_dir, duck_rows, spark_rows
 
 PLAN_MODULES = ["calendar", "quotes", "factors", "securities", "bars", "screening", "load",
                 "backtest", "files"]
