@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm import (decontamination, exact_dedup, language_model, license_scan, packing, quality, simhash,
-                            token_files, url_filter, warc)
+                            token_counts, token_files, url_filter, warc)
 from candlewick.session import run_dir
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -85,3 +85,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.mark_duplicates(table(spark, folder, "documents"))
+
+
+def token_counts_of_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document."""
+    return token_counts.count_tokens(table(spark, folder, "documents"), token_counts.byte_tokenizer())
