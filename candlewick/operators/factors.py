@@ -66,6 +66,32 @@ def latest_factor(notices: DataFrame, history: DataFrame, start: dt.date,
     return factor_as_of(noticed, as_of).select("symbol", "code", "day", "factor")
 
 
+def notice_factors(notices: DataFrame, history: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """(code, feed_date, factor_day, factor) that each eligible notice of ``[start, end]`` sets.
+
+    A notice sets the newest history factor dated on or before its feed date; without
+    one it sets nothing.
+    """
+    elig = eligible_notices(notices, start, end)
+    ranges = validity_ranges(history).select("symbol", "valid_from", "valid_to", "factor")
+    cond = ((elig["symbol"] == ranges["symbol"]) & (elig["feed_date"] >= ranges["valid_from"])
+            & (ranges["valid_to"].isNull() | (elig["feed_date"] < ranges["valid_to"])))
+    return (elig.join(ranges, cond).groupBy("code", "feed_date")
+            .agg(F.max(F.struct("valid_from", "factor")).alias("v"))
+            .select("code", "feed_date", F.col("v.valid_from").alias("factor_day"), "v.factor"))
+
+
+def factors_on(first: DataFrame, changes: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """(day, code, factor) in force on ``day`` (by default after all changes).
+
+    ``changes`` are of ``notice_factors``; codes that they don't mention keep their ``first`` factor.
+    """
+    known = changes if day is None else changes.where(F.col("feed_date") <= F.lit(day))
+    last = (known.groupBy("code").agg(F.max(F.struct("feed_date", "factor_day", "factor")).alias("v"))
+            .select("code", F.col("v.factor_day").alias("day"), "v.factor"))
+    return upsert_factors(first, last)
+
+
 def one_per_code(factors: DataFrame) -> DataFrame:
     """Reduce factor rows to one per code (the newest day, then the larger factor)."""
     picked = factors.groupBy("code").agg(F.max(F.struct("day", "factor")).alias("v"))

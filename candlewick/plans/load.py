@@ -28,7 +28,6 @@ from candlewick.operators import quotes as qt
 from candlewick.operators import securities as sec
 from candlewick.operators.backtest import backtest_selections
 from candlewick.operators.calendar import date_spine, trading_days
-from candlewick.plans.factors import refresh_factors
 from candlewick.session import run_dir
 from candlewick.sources.loadstore import LoadStore
 from candlewick.sources.store import read_snapshot, write_snapshot
@@ -95,32 +94,29 @@ def run_daily_load(spark: SparkSession, tables_root: str, store: LoadStore, day:
     text = day.strftime("%Y%m%d")
     raw = t.raw_quotes.where(F.col("trade_date") == text)
     is_trading = trading_days(t.trading_days).where(F.col("day") == F.lit(day)).limit(1).count() > 0
+    batch = store.batch([day])
     if not is_trading:
-        store.write_days(audit_rows(spark, raw, t.trading_days, qt.rejected_quotes(raw),
-                                    spark.createDataFrame([], "day date"), day, day), "audit", [day])
+        nothing = spark.createDataFrame([], "day date")
+        batch.write(audit_rows(spark, raw, t.trading_days, qt.rejected_quotes(raw), nothing, day, day), "audit")
+        batch.commit()
         return spark.createDataFrame([], t.daily_bars.schema)
 
-    # 1. staging and rejects
+    # 1. staging and rejects, both read from the day's resolved quotes
     latest = resolved_versions(raw, store.root)
-    staged = store.write(latest.where(F.col("reason") == "").select(*qt.STAGED_COLUMNS),
-                         "staged_quotes")
+    staged = latest.where(F.col("reason") == "").select(*qt.STAGED_COLUMNS)
     rejects = latest.where(F.col("reason") != "").select("day", "ts_code", "trade_date",
                                                          "landed_at", "reason")
-    store.write_days(rejects.withColumn("day", F.lit(day)), "rejects", [day])
+    batch.write(rejects.withColumn("day", F.lit(day)), "rejects")
     # 2. factors refreshed from the day's notices, before any adjustment
-    factors = store.write(refresh_factors(store.current("stock_factors"), t.dividend_notices,
-                                          t.factor_history, day, day), "stock_factors")
+    store.record_factors(fx.notice_factors(t.dividend_notices, t.factor_history, day, day), day, day)
     # 3. adjust and replace the day's bars
-    bars = adj.adjust_with_current(staged, factors)
-    store.write_days(bars, "bars", [day])
+    bars = batch.write(adj.adjust_with_current(staged, store.factors(day)), "bars")
     # 4. names of new securities
-    store.write(sec.sync_securities(store.current("security_master"), factors, t.code_listings),
-                "security_master")
+    store.write_names(sec.sync_securities(store.names(), store.factors(), t.code_listings))
     # 5. audit last
-    stored_day = store.bars().where(F.col("day") == F.lit(day))
-    store.write_days(audit_rows(spark, latest, t.trading_days, rejects, stored_day,
-                                day, day), "audit", [day])
-    return stored_day
+    batch.write(audit_rows(spark, latest, t.trading_days, rejects, bars, day, day), "audit")
+    batch.commit()
+    return bars
 
 
 def daily_load(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 6, 16),
@@ -130,23 +126,10 @@ def daily_load(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 6, 1
     return run_daily_load(spark, root, store, day)
 
 
-def notice_factor_ranges(notices: DataFrame, history: DataFrame, start: dt.date,
-                         end: dt.date) -> DataFrame:
-    """Per code, the factor each eligible notice sets and the days it stays in force.
-
-    A notice on feed date n sets the newest history factor dated on or before n;
-    it holds from n until the code's next such notice.
-    """
-    elig = fx.eligible_notices(notices, start, end)
-    ranges = fx.validity_ranges(history).select("symbol", "valid_from", "valid_to", "factor")
-    cond = ((elig["symbol"] == ranges["symbol"]) & (elig["feed_date"] >= ranges["valid_from"])
-            & (ranges["valid_to"].isNull() | (elig["feed_date"] < ranges["valid_to"])))
-    events = (elig.join(ranges, cond)
-              .select("code", "feed_date", F.col("valid_from").alias("factor_day"), "factor")
-              .groupBy("code", "feed_date").agg(F.max(F.struct("factor_day", "factor")).alias("v"))
-              .select("code", "feed_date", "v.factor_day", "v.factor"))
+def factor_ranges(changes: DataFrame) -> DataFrame:
+    """Factor changes with ``until``, the feed date of the code's next one."""
     by_code = Window.partitionBy("code").orderBy("feed_date")
-    return events.withColumn("until", F.lead("feed_date").over(by_code))
+    return changes.withColumn("until", F.lead("feed_date").over(by_code))
 
 
 def backfill_bars(staged_with_keys: DataFrame, stored_factors: DataFrame,
@@ -170,8 +153,9 @@ def run_backfill(spark: SparkSession, tables_root: str, store: LoadStore, start:
 
     With ``trading_only``, quotes of days that the calendar lacks are left out.
 
-    Each chunk replaces its days whole in the bars table, then its days are
-    recorded as finished with their audit rows. A restart skips finished days.
+    Each chunk replaces its days whole in the bars table and records them as
+    finished with their audit rows, all at once. A restart skips finished days. A day
+    that lands late gets the factors that a run in day order would have given it.
     """
     t = Tables(spark, tables_root)
     raw = t.raw_quotes.where(F.col("trade_date").between(start.strftime("%Y%m%d"),
@@ -183,28 +167,22 @@ def run_backfill(spark: SparkSession, tables_root: str, store: LoadStore, start:
         days = [d for d in days if d in trading]
     done = {r["day"] for r in store.read_days("progress", PROGRESS_SCHEMA).select("day").collect()}
     todo = [d for d in days if d not in done]
-    stored_factors = store.current("stock_factors")  # with those of earlier runs
-    ranges = notice_factor_ranges(t.dividend_notices, t.factor_history, start, end)
+    store.record_factors(fx.notice_factors(t.dividend_notices, t.factor_history, start, end), start, end)
+    ranges = factor_ranges(store.factor_changes())
     for i in range(0, len(todo), chunk_days):
         chunk = todo[i:i + chunk_days]
         lo, hi = chunk[0], chunk[-1]
         chunk_raw = raw.where(F.col("trade_date").between(lo.strftime("%Y%m%d"), hi.strftime("%Y%m%d")))
         latest = resolved_versions(chunk_raw, store.root)
         staged = latest.where(F.col("reason") == "").drop("reason")
-        bars = backfill_bars(staged, stored_factors, ranges).where(F.col("day").isin(chunk))
-        store.write_days(bars, "bars", chunk)
-        stored = store.bars().where(F.col("day").between(F.lit(lo), F.lit(hi)))
-        audit = audit_rows(spark, latest, t.trading_days, latest.where(F.col("reason") != ""), stored,
-                           lo, hi).where(F.col("day").isin(chunk))
-        store.write_days(audit, "audit", chunk)
-        store.write_days(spark.createDataFrame([(d,) for d in chunk], "day date")
-                         .withColumn("finished_at", F.current_timestamp()), "progress", chunk)
-    # final factors and names
-    last = (ranges.groupBy("code").agg(F.max(F.struct("feed_date", "factor_day", "factor")).alias("v"))
-            .select("code", F.col("v.factor_day").alias("day"), F.col("v.factor").alias("factor")))
-    factors = store.write(fx.upsert_factors(store.current("stock_factors"), last), "stock_factors")
-    store.write(sec.sync_securities(store.current("security_master"), factors, t.code_listings),
-                "security_master")
+        batch = store.batch(chunk)
+        bars = batch.write(backfill_bars(staged, store.first_factors(), ranges).where(F.col("day").isin(chunk)), "bars")
+        audit = audit_rows(spark, latest, t.trading_days, latest.where(F.col("reason") != ""), bars, lo, hi)
+        batch.write(audit.where(F.col("day").isin(chunk)), "audit")
+        batch.write(spark.createDataFrame([(d,) for d in chunk], "day date")
+                    .withColumn("finished_at", F.current_timestamp()), "progress")
+        batch.commit()
+    store.write_names(sec.sync_securities(store.names(), store.factors(), t.code_listings))
     return store.bars().where(F.col("day").isin(days)).select(*BAR_COLUMNS)
 
 

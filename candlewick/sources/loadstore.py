@@ -1,8 +1,9 @@
 """The stored tables a load job reads and writes.
 
-A load store is one folder. Dimensions (factors, security master, staging) are
-kept as snapshot folders and the newest one is current; until a table has a
-snapshot, the seed folder's copy is current. Bars: the store keeps only the
+A load store is one folder. Small tables (names, factor changes) are kept as snapshot
+folders and the newest one is current; until there is one, the seed folder's copy is.
+Factors are stored as changes with the day from which they hold, so that a day which
+lands late gets the factors of its own time. Bars: the store keeps only the
 days that loads have written, as one day-partitioned table; every other day
 reads through to the seed folder's bars, so a new store never copies the bar
 history. Bars, audit, rejects and progress rows are kept by day, and a load names the
@@ -14,14 +15,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.operators.bars import dedupe_bars
-from candlewick.sources.store import read_days, write_days, write_snapshot
-from candlewick.sources.tables import SCHEMAS, STAGED_SCHEMA, read_table
+from candlewick.operators.factors import factors_on
+from candlewick.sources.store import DayBatch, read_days, write_snapshot
+from candlewick.sources.tables import SCHEMAS, read_table
 
-SNAPSHOT_SCHEMAS = {"stock_factors": SCHEMAS["stock_factors"],
-                    "security_master": SCHEMAS["security_master"],
-                    "staged_quotes": STAGED_SCHEMA}
+FACTOR_CHANGES = "code string, feed_date date, factor_day date, factor decimal(18,8)"
 
 
 def _fs_list(spark: SparkSession, path: str) -> list[str]:
@@ -41,21 +42,39 @@ class LoadStore:
         self.root = root.rstrip("/")
         self.seed_root = seed_root
 
-    # dimensions -----------------------------------------------------------
-    def current(self, table: str) -> DataFrame:
-        """The newest committed snapshot (one whose write finished), else the seed table."""
+    # small tables ---------------------------------------------------------
+    def _newest(self, table: str, schema) -> DataFrame | None:
+        """The newest committed snapshot: one whose write finished."""
         folder = f"{self.root}/{table}"
         names = sorted(n for n in _fs_list(self.spark, folder)
                        if n.startswith("snapshot-") and "_SUCCESS" in _fs_list(self.spark, f"{folder}/{n}"))
-        if names:
-            return self.spark.read.schema(SNAPSHOT_SCHEMAS[table]).parquet(
-                f"{self.root}/{table}/{names[-1]}")
-        return read_table(self.spark, self.seed_root, table)
+        return self.spark.read.schema(schema).parquet(f"{folder}/{names[-1]}") if names else None
 
-    def write(self, df: DataFrame, table: str) -> DataFrame:
-        """Write a new snapshot and return it as the current table."""
-        write_snapshot(df, self.root, table)
-        return self.current(table)
+    def names(self) -> DataFrame:
+        """Stored names of securities."""
+        stored = self._newest("security_master", SCHEMAS["security_master"])
+        return read_table(self.spark, self.seed_root, "security_master") if stored is None else stored
+
+    def write_names(self, df: DataFrame) -> None:
+        write_snapshot(df, self.root, "security_master")
+
+    def factor_changes(self) -> DataFrame:
+        """Factors that notices set, and the feed date from which each holds."""
+        stored = self._newest("factor_changes", FACTOR_CHANGES)
+        return self.spark.createDataFrame([], FACTOR_CHANGES) if stored is None else stored
+
+    def record_factors(self, changes: DataFrame, start: dt.date, end: dt.date) -> None:
+        """Store ``changes`` as all there are with a feed date in ``[start, end]``."""
+        others = self.factor_changes().where(~F.col("feed_date").between(F.lit(start), F.lit(end)))
+        write_snapshot(others.unionByName(changes), self.root, "factor_changes")
+
+    def first_factors(self) -> DataFrame:
+        """The factors from before any load into this store."""
+        return read_table(self.spark, self.seed_root, "stock_factors")
+
+    def factors(self, day: dt.date | None = None) -> DataFrame:
+        """The factor of every code in force on ``day``, or after all loads."""
+        return factors_on(self.first_factors(), self.factor_changes(), day)
 
     # tables kept by day -----------------------------------------------------
     def bars(self) -> DataFrame:
@@ -65,11 +84,11 @@ class LoadStore:
         store's table and a pushed filter on the seed's.
         """
         seed = dedupe_bars(read_table(self.spark, self.seed_root, "daily_bars"))
-        return read_days(self.spark, f"{self.root}/bars", SCHEMAS["daily_bars"], seed)
+        return read_days(self.spark, self.root, SCHEMAS["daily_bars"], seed, "bars")
 
-    def write_days(self, df: DataFrame, table: str, days: list[dt.date]) -> None:
-        """Replace ``days`` of a table whole, also those without rows in ``df``; the seed is never written."""
-        write_days(df, f"{self.root}/{table}", days)
+    def batch(self, days: list[dt.date]) -> DayBatch:
+        """A write that replaces ``days`` whole in the tables it is given; the seed is never written."""
+        return DayBatch(self.spark, self.root, days)
 
     def read_days(self, table: str, schema) -> DataFrame:
-        return read_days(self.spark, f"{self.root}/{table}", schema)
+        return read_days(self.spark, self.root, schema, table=table)

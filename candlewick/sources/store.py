@@ -72,34 +72,49 @@ def day_overlay(spark: SparkSession, path: str, schema, base: DataFrame) -> Data
     return own.unionByName(base.join(own_days, "day", "left_anti").select(*cols))
 
 
-def write_days(df: DataFrame, path: str, days: list[dt.date]) -> None:
-    """Store ``df`` as all there is of ``days``, also of those it has no rows for.
+class DayBatch:
+    """Writes all there is of some days, also of those without rows, to tables under ``root``.
 
-    Each write is a new attempt under ``path``; its days are listed once its rows are
-    complete, and readers take each day from the newest attempt that lists it.
-    Nothing is overwritten or deleted.
+    Each batch is a new attempt. Its days are listed once the rows of all its tables are
+    complete, in one write, and readers take each day of a table from the newest attempt
+    that lists it. So all tables change together, and nothing is overwritten or deleted.
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    attempt = f"attempt={stamp}-{uuid.uuid4().hex[:8]}"
-    df.hint("rebalance", "day").write.partitionBy("day").parquet(f"{path}/rows/{attempt}")
-    listed = df.sparkSession.createDataFrame([(day,) for day in days], "day date")
-    listed.coalesce(1).write.parquet(f"{path}/days/{attempt}")
 
+    def __init__(self, spark: SparkSession, root: str, days: list[dt.date]):
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        self.spark, self.root, self.days, self.tables = spark, root, days, []
+        self.attempt = f"attempt={stamp}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, df: DataFrame, table: str) -> DataFrame:
+        """Write the rows of ``table``, which has a column day, and return them as written."""
+        path = f"{self.root}/{table}/{self.attempt}"
+        df.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+        self.tables.append(table)
+        return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
-def _newest_attempts(spark: SparkSession, path: str) -> DataFrame:
-    """(day, attempt) of every day that ``write_days`` stored."""
-    return (spark.read.schema("day date, attempt string").parquet(f"{path}/days")
-            .groupBy("day").agg(F.max("attempt").alias("attempt")))
+    def commit(self) -> None:
+        listed = [(table, day) for table in self.tables for day in self.days]
+        (self.spark.createDataFrame(listed, "table string, day date").coalesce(1)
+         .write.parquet(f"{self.root}/days/{self.attempt}"))
+
+
+def write_days(df: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Store ``df`` as all there is of ``days``, also of those it has no rows for."""
+    batch = DayBatch(df.sparkSession, path, days)
+    batch.write(df, "rows")
+    batch.commit()
 
 
-def read_days(spark: SparkSession, path: str, schema, base: DataFrame | None = None) -> DataFrame:
-    """The rows that ``write_days`` stored, and those of ``base`` on all other days."""
+def read_days(spark: SparkSession, path: str, schema, base: DataFrame | None = None,
+              table: str = "rows") -> DataFrame:
+    """The rows that day batches stored in ``table``, and those of ``base`` on all other days."""
     if not isinstance(schema, T.StructType):
         schema = T.StructType.fromDDL(schema)
     columns = schema.names
-    if not _has_entries(spark, f"{path}/days"):
+    if not (_has_entries(spark, f"{path}/days") and _has_entries(spark, f"{path}/{table}")):
         return spark.createDataFrame([], schema) if base is None else base.select(columns)
-    newest = _newest_attempts(spark, path)
+    newest = (spark.read.schema("table string, day date, attempt string").parquet(f"{path}/days")
+              .where(F.col("table") == table).groupBy("day").agg(F.max("attempt").alias("attempt")))
     stored = (spark.read.schema(T.StructType([*schema.fields, T.StructField("attempt", T.StringType())]))
-              .parquet(f"{path}/rows").join(newest, ["day", "attempt"], "left_semi").select(columns))
+              .parquet(f"{path}/{table}").join(newest, ["day", "attempt"], "left_semi").select(columns))
     return stored if base is None else stored.unionByName(base.join(newest, "day", "left_anti").select(columns))

@@ -62,9 +62,9 @@ def test_golden_daily_load(spark, tables):
         r = bars[code]
         assert (r["open"], r["high"], r["low"], r["close"]) == tuple(Decimal(x) for x in (o, h, lo, c))
         assert (r["volume"], r["amount"]) == (Decimal(v), Decimal(a))
-    factors = {r["code"]: r["factor"] for r in store.current("stock_factors").collect()}
+    factors = {r["code"]: r["factor"] for r in store.factors().collect()}
     assert factors == {"000001": Decimal("2.5"), "600000": Decimal("1.5"), "300001": Decimal("1.25")}
-    names = {r["code"]: r["name"] for r in store.current("security_master").collect()}
+    names = {r["code"]: r["name"] for r in store.names().collect()}
     assert names == {"000001": "甲公司", "600000": "乙公司", "300001": "丙公司"}
     audit = store.read_days("audit", load.AUDIT_SCHEMA).collect()
     assert [(a["received"], a["rejected"], a["loaded"]) for a in audit] == [(5, 1, 3)]
@@ -74,5 +74,5 @@ def test_golden_daily_load(spark, tables):
 
     again = {r["code"]: tuple(r) for r in load.run_daily_load(spark, tables, store, DAY).collect()}
     assert again == {k: tuple(v) for k, v in bars.items()}
-    assert {r["code"]: r["factor"] for r in store.current("stock_factors").collect()} == factors
+    assert {r["code"]: r["factor"] for r in store.factors().collect()} == factors
     assert len(store.read_days("audit", load.AUDIT_SCHEMA).collect()) == 1

@@ -27,11 +27,11 @@ def bar(day, code, close):
 
 @pytest.fixture
 def tables(spark):
-    def build(quotes, bars=()):
+    def build(quotes, bars=(), **others):
         root = tempfile.mkdtemp(prefix="candlewick-lasting-")
         rows = {"raw_quotes": quotes, "daily_bars": list(bars), "trading_days": [(D(2024, 1, 2),), (DAY,), (NEXT,)],
                 "calendar_feed": [], "stock_factors": [(D(2023, 1, 2), "000001", Decimal(2))], "dividend_notices": [],
-                "factor_history": [], "security_master": [("000001", "甲公司")], "code_listings": []}
+                "factor_history": [], "security_master": [("000001", "甲公司")], "code_listings": [], **others}
         for name, content in rows.items():
             spark.createDataFrame(content, SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
         return root
@@ -74,6 +74,23 @@ def test_loads_into_one_store_add_up(spark, tables):
         (D(2024, 1, 2), "000001", Decimal("7.0000")), (DAY, "000001", Decimal("20.0000")), (NEXT, "000001", Decimal("22.0000"))]
 
 
+@pytest.mark.parametrize("single_days", [False, True])
+def test_a_day_that_lands_late_gets_the_factor_of_its_own_time(spark, tables, single_days):
+    early, late = (quote("000001.SZ", DAY, "10", dt.datetime(2024, 1, 9)), quote("000001.SZ", NEXT, "11", dt.datetime(2024, 1, 4)))
+    feeds = {"dividend_notices": [("000001", "甲公司", NEXT, DAY, "10派1元", "2023年报", "SZ", NEXT)],
+             "factor_history": [("sz000001", dt.datetime(2024, 1, 4), "5")]}
+    path = tempfile.mkdtemp()
+    for quotes in ([late], [early, late]):
+        root = tables(quotes, **feeds)
+        if single_days:
+            load.daily_load(spark, root, DAY if len(quotes) > 1 else NEXT, store=path)
+        else:
+            load.daily_load_backfill(spark, root, DAY, NEXT, store=path)
+    store = LoadStore(spark, path, root)
+    assert closes(store.bars()) == [(DAY, "000001", Decimal("20.0000")), (NEXT, "000001", Decimal("55.0000"))]
+    assert [r["factor"] for r in store.factors().collect()] == [5]
+
+
 def test_screening_in_several_runs_gives_the_same_rows(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     first, middle, last = D(2024, 12, 23), D(2025, 2, 28), D(2025, 4, 30)

@@ -122,10 +122,10 @@ def test_daily_load_rerun_changes_nothing(spark, scratch):
     store = LoadStore(spark, scratch, root)
     day = dt.date(2025, 6, 16)
     first = sorted(map(tuple, load.run_daily_load(spark, root, store, day).collect()))
-    factors = sorted(map(tuple, store.current("stock_factors").collect()))
+    factors = sorted(map(tuple, store.factors().collect()))
     again = sorted(map(tuple, load.run_daily_load(spark, root, store, day).collect()))
     assert first == again and first
-    assert sorted(map(tuple, store.current("stock_factors").collect())) == factors
+    assert sorted(map(tuple, store.factors().collect())) == factors
     audit = store.read_days("audit", load.AUDIT_SCHEMA).collect()
     assert len(audit) == 1 and audit[0]["loaded"] + audit[0]["rejected"] <= audit[0]["received"]
 
