@@ -44,19 +44,19 @@ def loadable(prefix: str = "") -> Column:
     return cond
 
 
-def _version_struct() -> Column:
+def _version_struct(also: list[str]) -> Column:
     # Ordering of the struct decides the winner: latest landed_at first; inside
     # one version a loadable copy beats a copy with blanked fields; then values.
     return F.struct(F.col("landed_at"), loadable().alias("ok"),
-                    *[F.col(f) for f in VALUE_FIELDS], F.col("source_file"))
+                    *[F.col(f) for f in [*VALUE_FIELDS, "source_file", *also]])
 
 
-def latest_versions(raw: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per quote key from its latest landed version."""
+def latest_versions(raw: DataFrame, key: list[str] | None = None, also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per quote key from its latest landed version, with the columns ``also``."""
     key = key or KEY
-    picked = raw.groupBy(*key).agg(F.max(_version_struct()).alias("v"))
+    picked = raw.groupBy(*key).agg(F.max(_version_struct(list(also))).alias("v"))
     return picked.select(*key, *[F.col("v")[f].alias(f) for f in
-                                 ["landed_at", *VALUE_FIELDS, "source_file"] if f not in key])
+                                 ["landed_at", *VALUE_FIELDS, "source_file", *also] if f not in key])
 
 
 def versions(raw: DataFrame) -> DataFrame:

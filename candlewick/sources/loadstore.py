@@ -19,23 +19,12 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.bars import dedupe_bars
 from candlewick.operators.factors import factors_on
-from candlewick.sources.store import DayBatch, read_days, write_snapshot
+from candlewick.sources.store import DayBatch, newest_snapshot, read_days, write_snapshot
 from candlewick.sources.tables import SCHEMAS, read_table
 
 FACTOR_CHANGES = "code string, feed_date date, factor_day date, factor decimal(18,8)"
 
 
-def _fs_list(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
 class LoadStore:
     def __init__(self, spark: SparkSession, root: str, seed_root: str):
         self.spark = spark
@@ -43,16 +32,9 @@ class LoadStore:
         self.seed_root = seed_root
 
     # small tables ---------------------------------------------------------
-    def _newest(self, table: str, schema) -> DataFrame | None:
-        """The newest committed snapshot: one whose write finished."""
-        folder = f"{self.root}/{table}"
-        names = sorted(n for n in _fs_list(self.spark, folder)
-                       if n.startswith("snapshot-") and "_SUCCESS" in _fs_list(self.spark, f"{folder}/{n}"))
-        return self.spark.read.schema(schema).parquet(f"{folder}/{names[-1]}") if names else None
-
     def names(self) -> DataFrame:
         """Stored names of securities."""
-        stored = self._newest("security_master", SCHEMAS["security_master"])
+        stored = newest_snapshot(self.spark, self.root, "security_master", SCHEMAS["security_master"])
         return read_table(self.spark, self.seed_root, "security_master") if stored is None else stored
 
     def write_names(self, df: DataFrame) -> None:
@@ -60,7 +42,7 @@ class LoadStore:
 
     def factor_changes(self) -> DataFrame:
         """Factors that notices set, and the feed date from which each holds."""
-        stored = self._newest("factor_changes", FACTOR_CHANGES)
+        stored = newest_snapshot(self.spark, self.root, "factor_changes", FACTOR_CHANGES)
         return self.spark.createDataFrame([], FACTOR_CHANGES) if stored is None else stored
 
     def record_factors(self, changes: DataFrame, start: dt.date, end: dt.date) -> None:

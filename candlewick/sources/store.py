@@ -39,6 +39,25 @@ def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def _fs_list(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def newest_snapshot(spark: SparkSession, root: str, table: str, schema) -> DataFrame | None:
+    """The newest snapshot of ``table`` whose write finished, if there is one."""
+    folder = f"{root.rstrip('/')}/{table}"
+    names = sorted(n for n in _fs_list(spark, folder)
+                   if n.startswith("snapshot-") and "_SUCCESS" in _fs_list(spark, f"{folder}/{n}"))
+    return spark.read.schema(schema).parquet(f"{folder}/{names[-1]}") if names else None
+
+
 def write_day_partitions(df: DataFrame, path: str) -> None:
     """Replace the days present in ``df`` under a day-partitioned table; others stay.
 
