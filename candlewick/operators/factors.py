@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.operators.asof import join_latest_before
 from candlewick.operators.calendar import day_ordinals
 from candlewick.functions.parsing import code_of_symbol, decimal_from_text, symbol_of
 from candlewick.params import REFRESH_EXCHANGES
@@ -212,9 +213,8 @@ def plan_check(notices: DataFrame, quotes: DataFrame, history: DataFrame, tolera
             for name, word in (("cash", "派"), ("bonus", "送"), ("transferred", "转增"))}
     plans = notices.select(*key).distinct().select(
         "*", F.concat("code", F.lit("."), F.upper("exchange")).alias("ticker"), *[c.alias(n) for n, c in part.items()])
-    q = quotes.select(F.upper("ts_code").alias("q_ticker"), F.col("day").alias("q_day"), F.col("close").alias("q_close"))
-    before = (plans.join(q, (F.col("ticker") == F.col("q_ticker")) & (F.col("q_day") < F.col("ex_date")), "left")
-              .groupBy(*key, *part).agg(F.max_by("q_close", "q_day").alias("close")))
+    closes = quotes.select(F.upper("ts_code").alias("ticker"), "day", "close")
+    before = join_latest_before(plans, closes, "ticker", "ex_date", "day", ["close"])
     cash, bonus, transferred = (F.coalesce(F.col(n), F.lit(0)).cast("decimal(18,8)") for n in part)
     ten_after = F.col("close") * 10 - cash
     implied = F.when(F.coalesce(*part).isNotNull() & (ten_after > 0),

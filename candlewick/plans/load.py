@@ -28,6 +28,8 @@ from candlewick.operators import quotes as qt
 from candlewick.operators import securities as sec
 from candlewick.operators.backtest import backtest_selections
 from candlewick.operators.calendar import date_spine, trading_days
+from candlewick.operators.revisions import known_differences, known_selections, revised_selections
+from candlewick.params import DEFAULT_PARAMS, ScreenParams
 from candlewick.session import run_dir
 from candlewick.sources.loadstore import LoadStore
 from candlewick.sources.store import read_snapshot, write_snapshot
@@ -132,19 +134,21 @@ def factor_ranges(changes: DataFrame) -> DataFrame:
     return changes.withColumn("until", F.lead("feed_date").over(by_code))
 
 
-def backfill_bars(staged_with_keys: DataFrame, stored_factors: DataFrame,
-                  notice_ranges: DataFrame) -> DataFrame:
-    """Bars as the day-by-day loads would have stored them."""
-    q = staged_with_keys.alias("q")
-    r = notice_ranges.alias("r")
+def with_daily_factor(quotes: DataFrame, first_factors: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Typed quotes with the ``factor`` that day-by-day loads apply, null where a code has none."""
+    q = quotes.alias("q")
+    r = ranges.alias("r")
     cond = ((F.col("q.code") == F.col("r.code")) & (F.col("q.day") >= F.col("r.feed_date"))
             & (F.col("r.until").isNull() | (F.col("q.day") < F.col("r.until"))))
     with_notice = q.join(r, cond, "left").select("q.*", F.col("r.factor").alias("notice_factor"))
-    stored = stored_factors.dropDuplicates(["code"]).select("code", F.col("factor").alias("stored_factor"))
-    priced = (with_notice.join(stored, "code", "left")
-              .withColumn("factor", F.coalesce("notice_factor", "stored_factor"))
-              .where(F.col("factor").isNotNull()))
-    return adj.apply_factor(priced)
+    stored = first_factors.dropDuplicates(["code"]).select("code", F.col("factor").alias("stored_factor"))
+    return (with_notice.join(stored, "code", "left")
+            .withColumn("factor", F.coalesce("notice_factor", "stored_factor")).drop("notice_factor", "stored_factor"))
+
+
+def backfill_bars(staged_with_keys: DataFrame, first_factors: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Bars as the day-by-day loads would have stored them."""
+    return adj.apply_factor(with_daily_factor(staged_with_keys, first_factors, ranges).where(F.col("factor").isNotNull()))
 
 
 def run_backfill(spark: SparkSession, tables_root: str, store: LoadStore, start: dt.date,
@@ -194,7 +198,8 @@ def daily_load_backfill(spark: SparkSession, root: str, start: dt.date = dt.date
 
 
 def load_and_screen(spark: SparkSession, root: str, first: dt.date = dt.date(2024, 12, 23),
-                    last: dt.date = dt.date(2025, 12, 31), store: str | None = None) -> DataFrame:
+                    last: dt.date = dt.date(2025, 12, 31), store: str | None = None,
+                    p: ScreenParams = DEFAULT_PARAMS) -> DataFrame:
     """The daily operation over a range: load each trading day, then screen as of that day.
 
     Returns as_of, code, name, peak, later_high of every selection. A load changes only
@@ -205,8 +210,27 @@ def load_and_screen(spark: SparkSession, root: str, first: dt.date = dt.date(202
     kept = LoadStore(spark, store or run_dir(spark, "load_and_screen"), root)
     run_backfill(spark, root, kept, first, last, trading_only=True)
     t = Tables(spark, root)
-    selected = backtest_selections(kept.bars(), t.trading_days, first, last)
+    selected = backtest_selections(kept.bars(), t.trading_days, first, last, p)
     stored_names = t.security_master.select("code", "name")
     listed = t.code_listings.groupBy("code").agg(F.min("name").alias("listed_name"))
     return (selected.join(stored_names, "code", "left").join(listed, "code", "left")
             .select("as_of", "code", F.coalesce("name", "listed_name").alias("name"), "peak", "later_high"))
+
+
+def selection_revisions(spark: SparkSession, root: str, first: dt.date = dt.date(2024, 12, 23),
+                        last: dt.date = dt.date(2025, 12, 31), p: ScreenParams = DEFAULT_PARAMS) -> DataFrame:
+    """Screen selections of a range that differ from what was selected on the evening itself.
+
+    The final selections are those of ``load_and_screen``. On the evening only the files
+    landed by then were known; late and corrected ones change later what was selected.
+    """
+    store = LoadStore(spark, run_dir(spark, "selection_revisions"), root)
+    run_backfill(spark, root, store, first, last, trading_only=True)
+    t = Tables(spark, root)
+    raw = t.raw_quotes.where(F.col("trade_date").between(first.strftime("%Y%m%d"), last.strftime("%Y%m%d")))
+    ranges = factor_ranges(store.factor_changes())
+    differences = known_differences(raw, t.daily_bars, t.trading_days,
+                                    lambda quotes: with_daily_factor(quotes, store.first_factors(), ranges))
+    differences = read_snapshot(spark, write_snapshot(differences, store.root, "differences"), differences.schema)
+    final = backtest_selections(store.bars(), t.trading_days, first, last, p)
+    return revised_selections(final, known_selections(store.bars(), t.trading_days, differences, first, last, p))

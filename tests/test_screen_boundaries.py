@@ -101,7 +101,8 @@ def test_backtest_candidates_equal_one_date_sums_with_weekend_bars(spark, calend
     bars = spark.createDataFrame(rows, SCHEMAS["daily_bars"])
 
     first, last = dt.date(2024, 1, 15), dt.date(2024, 2, 16)
-    cands, _ = bt.backtest_candidates(bars, calendar, first, last, p)
+    sums, _ = bt.backtest_sums(bars, calendar, first, last, p)
+    cands = bt.surge_candidates_by_date(sums, bars, p)
     got = {}
     for r in cands.collect():
         got.setdefault(r["as_of"], set()).add(r["code"])
