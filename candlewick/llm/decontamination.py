@@ -168,14 +168,25 @@ class Searcher:
 
     def __init__(self, items: Items, idf: np.ndarray, space: np.ndarray):
         self.items = items
-        vectors = idf[:, None] * space[np.arange(len(idf)) % len(space)]
-        self.vectors = np.vstack([vectors, np.zeros((1, space.shape[1]))]).astype(np.float32)  # -1: none
-        targets = self._unit(np.array([self.vectors[p].sum(axis=0) for p in items.passages]))
+        # a row for each term of the space, however many words share it; the last weight is that of no word, -1
+        self.space, self.weights = space, np.append(idf, 0).astype(np.float32)[:, None]
+        self.weighted = None
+        if len(idf) <= len(space):  # no term is shared, so the weights can go into the rows
+            self.weighted = np.vstack([idf[:, None] * space[:len(idf)], np.zeros((1, space.shape[1]))]).astype(np.float32)
+        targets = self._unit(np.array([self.vectors(p).sum(axis=0) for p in items.passages]))
         kinds: dict[tuple[int, int], list[int]] = {}
         for i, passage in enumerate(items.passages):
             kinds.setdefault(window_of(len(passage)), []).append(i)
         self.kinds = [(*kind, targets[own].T, items.passage_item[own]) for kind, own in sorted(kinds.items())]
 
+    def vectors(self, words: np.ndarray) -> np.ndarray:
+        """Weighted rows of the latent space for these words."""
+        if self.weighted is not None:
+            return self.weighted.take(words, axis=0)
+        rows = self.space.take(words % len(self.space), axis=0)
+        rows *= self.weights.take(words, axis=0)
+        return rows
+
     @staticmethod
     def _unit(rows: np.ndarray) -> np.ndarray:
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
@@ -185,9 +196,9 @@ class Searcher:
         words = np.concatenate([words, np.full(2 * STEP, -1, np.int32)])
         for at in range(0, len(words) - 2 * STEP, 256 * STEP):  # blocks share the length of a window
             part, size = words[at:at + 258 * STEP], self.kinds[0][0]
-            sums = np.zeros((len(part) // size, self.vectors.shape[1]), np.float32)
+            sums = np.zeros((len(part) // size, self.space.shape[1]), np.float32)
             for column in part.reshape(-1, size).T:
-                sums += self.vectors.take(column, axis=0)
+                sums += self.vectors(column)
             for step, steps, targets, items in self.kinds:
                 while size < step:
                     sums, size = sums[::2] + sums[1::2], 2 * size

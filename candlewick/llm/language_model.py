@@ -24,7 +24,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.storage import stored
@@ -37,6 +37,7 @@ FEATURES = 5
 BATCH = 1 << 14  # tokens of an update
 RATE = 0.2
 ROUNDS = 2
+TASK_TOKENS = 4_000_000  # that a task learns from, at least: each sends back about as much as these take
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -145,25 +146,22 @@ class Learner:
         self.classes, self.weights = classes, weights.copy()
         self.squares = np.ones_like(weights)
         self.used = np.zeros(len(weights), np.float32)
-        self.number = np.zeros(len(weights), np.int64)  # of a row among those that a batch uses
 
     def learn(self, codes: np.ndarray, starts: np.ndarray) -> None:
         _, node, pick, at = self.classes.choices(codes, features(codes, starts), len(self.weights))
         error = _softmax(self.classes.prior.take(node, axis=0), self.weights, at)
         error[np.arange(len(at)), pick] -= 1
-        flat = at.ravel()
-        self.number[flat] = 1
-        rows = np.flatnonzero(self.number)
-        self.number[rows] = np.arange(len(rows))
-        flat = self.number[flat]
-        self.number[rows] = 0
-        slope = np.empty((len(rows), BRANCHES), np.float32)
-        for column in range(BRANCHES):
-            slope[:, column] = np.bincount(flat, np.repeat(error[:, column], FEATURES), len(rows))
+        # each row's slope is the sum over the choices that used it, which sorting brings together
+        bits = len(at).bit_length()
+        used = np.sort((at << bits | np.arange(len(at))[:, None]).ravel())
+        place = used >> bits
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        rows = place[first]
+        slope = np.add.reduceat(error.take(used & (1 << bits) - 1, axis=0), first, axis=0)
         squares = self.squares.take(rows, axis=0) + slope * slope
         self.squares[rows] = squares
         self.weights[rows] = self.weights.take(rows, axis=0) - RATE * slope / np.sqrt(squares)
-        self.used[rows] += np.bincount(flat, minlength=len(rows))
+        self.used[rows] += np.diff(first, append=len(used))
 
 
 def _token_batches(texts: Iterator[str | None], codes: Codes, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -202,8 +200,9 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def _round(docs: DataFrame, hot: list[tuple[bytes, int]], classes: Classes, weights: np.ndarray) -> np.ndarray:
-    """The weights after all tasks have updated them on ``docs``."""
+def _round(docs: DataFrame, tokens: int, hot: list[tuple[bytes, int]], classes: Classes,
+           weights: np.ndarray) -> np.ndarray:
+    """The weights after all tasks have updated them on ``docs``, which hold about ``tokens`` tokens."""
     ranks, block, packed = [word for word, _ in hot], 1 << 10, _packed(classes, weights)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,23 +234,25 @@ def _round(docs: DataFrame, hot: list[tuple[bytes, int]], classes: Classes, weig
 
     schema = "row int, change binary"
     new = weights.copy()
-    summed = docs.select("text").mapInArrow(train, schema).groupBy("row").applyInArrow(add, schema)
+    summed = docs.select("text").coalesce(max(1, tokens // TASK_TOKENS)).mapInArrow(train, schema).groupBy("row").applyInArrow(add, schema)
     for row, change in summed.collect():  # as large as the weights, 32 MB at most
         new[row:row + block] += np.frombuffer(change, np.float32).reshape(block, -1)
     return new
 
 
-def _least_hot_count(counts: DataFrame) -> int:
-    """The count from which on there are at most HOT_WORDS words."""
+def _is_hot(counts: DataFrame) -> Column:
+    """Whether a word is one of about HOT_WORDS most frequent ones.
+
+    Where the limit falls among words of about the same count (within 2 %), a hash decides
+    between them, so that a limit anywhere leaves its number of words.
+    """
     step = F.floor(F.log2("n") * 32)  # few values, however large the counts
-    words, least = 0, 1 << 62
-    for size, smallest in (counts.groupBy(step.alias("step")).agg(F.count("*"), F.min("n")).orderBy(F.desc("step"))
-                           .drop("step").collect()):
+    words = 0
+    for value, size in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        if words + size > HOT_WORDS:
+            return (step > value) | ((step == value) & (F.pmod(F.xxhash64("word"), F.lit(size)) < HOT_WORDS - words))
         words += size
-        if words > HOT_WORDS:
-            break
-        least = smallest
-    return least
+    return F.lit(True)
 
 
 def train_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
@@ -261,14 +262,14 @@ def train_language_model(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel
     """
     counts = stored(word_counts(docs), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = _least_hot_count(counts)
-    hot = sorted(((bytes(word), n) for word, n in counts.where(F.col("n") >= least).collect()), key=lambda w: (-w[1], w[0]))
+    is_hot = _is_hot(counts)
+    hot = sorted(((bytes(word), n) for word, n in counts.where(is_hot).collect()), key=lambda w: (-w[1], w[0]))
     others = tokens + distinct - sum(n + 1 for _, n in hot) + 1
     classes = Classes.of([*(n + 1 for _, n in hot), others])
     weights = classes.new_weights()
     for i in range(rounds):
-        weights = _round(docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == i), hot, classes, weights)
-    return LanguageModel(counts.where(F.col("n") < least), hot, tokens, distinct, classes, weights)
+        weights = _round(docs.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == i), tokens // rounds, hot, classes, weights)
+    return LanguageModel(counts.where(~is_hot), hot, tokens, distinct, classes, weights)
 
 
 def _score(hot: list[tuple[bytes, int]], classes: Classes, weights: np.ndarray):

@@ -19,13 +19,15 @@ SHINGLE = 5  # words
 STRIDE = 2  # words from one window to the next: each shingle lies in one window
 BANDS = 20
 MIN_CONTAINMENT = 0.8
-MAX_NOTICE_WORDS = 20_000  # of all notices of a scan; they are broadcast
+BROADCAST_WORDS = 20_000  # of all notices of a scan, up to which they are broadcast
 
-# Notices by SPDX identifier, as projects state them in files and pages.
+# Notices by SPDX identifier, as projects state them in files and pages. Licenses that share
+# most of their text are told apart by a passage that only one of them has.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
-            " associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", "The above copyright notice and this permission notice shall be included in all copies or substantial"
+            " portions of the Software"),
+    ("MIT-0", "Software is furnished to do so. THE SOFTWARE IS PROVIDED"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
@@ -39,14 +41,14 @@ NOTICES = [
                           " Foundation, either version 3 of the License, or (at your option) any later version"),
     ("LGPL-2.1-or-later", "under the terms of the GNU Lesser General Public License as published by the Free Software"
                           " Foundation; either version 2.1 of the License, or (at your option) any later version"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"
-                     " provided that the following conditions are met"),
+    ("BSD-2-Clause", "provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this"
+                     " software without specific prior written permission"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
             " hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
-    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
-             " hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
+    ("0BSD", "with or without fee is hereby granted. THE SOFTWARE IS PROVIDED"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring"
                 " rights to this work"),
     ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
@@ -64,6 +66,12 @@ NOTICES = [
     ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
 ]
+NOTICES += [notice for name, family, version in (
+    ("GPL-2.0-only", "General", "2"), ("GPL-3.0-only", "General", "3"), ("LGPL-2.1-only", "Lesser General", "2.1"),
+    ("LGPL-3.0-only", "Lesser General", "3"), ("AGPL-3.0-only", "Affero General", "3")) for notice in (
+    (name, f"GNU {family} Public License as published by the Free Software Foundation, version {version}."),
+    (name, f"under the terms of the GNU {family} Public License version {version} as published by the Free Software"
+           " Foundation"))]
 NOTICES += [(f"CC-{code}-{version}", f"This work is licensed under a Creative Commons {name} {version} {area} License.")
             for version, area in (("3.0", "Unported"), ("4.0", "International"))
             for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
@@ -121,8 +129,6 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
     Rows that repeat a doc_id count as one document; an empty table gives no rows.
     """
     notices = NOTICES if notices is None else notices
-    if sum(len(text.split()) for _, text in notices) > MAX_NOTICE_WORDS:
-        raise ValueError(f"scan for at most {MAX_NOTICE_WORDS} words of notices at a time")
     listed = (docs.sparkSession.createDataFrame(notices, "license string, notice string")
               .withColumn("words", F.filter(_words(F.col("notice")), lambda w: w != "")).where("size(words) > 0"))
     lengths = [r[0] for r in listed.select(F.size("words")).distinct().collect()]
@@ -133,8 +139,10 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None)
     for n in short:
         values = values.unionByName(listed.where(F.size("words") == n).withColumn("at", F.lit(0))
                                     .withColumn("value", _first_words(n)).select(columns))
-    keys = F.broadcast(values.select("value", "license", F.size("words").alias("length"),
+    keys = (values.select("value", "license", F.size("words").alias("length"),
                                      _shingles(F.col("words")).alias("wanted")).distinct())
+    if sum(len(text.split()) for _, text in notices) <= BROADCAST_WORDS:
+        keys = F.broadcast(keys)
     texts = docs.select("doc_id", F.xxhash64("text").alias("copy"), _words(F.col("text")).alias("words"))
     start = F.greatest(F.col("at") - F.col("length"), F.lit(0))
     hits = (_band_values(texts, F.size("words") - (1 if short else SHINGLE), STRIDE, short).join(keys, "value")

@@ -49,7 +49,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # texts that may hold an added token's string go to the tokenizer whole
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added_marks = {re.match(r"[^\w\s]*", content)[0] for content in added}
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known = WordIds(self._encode_word)
         self.model = self.tokenizer.model
@@ -89,7 +91,8 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text."""
-        if any(map(text.__contains__, OTHER_SPACES)):  # such white space may join with blanks and line ends
+        # other white space may join with blanks and line ends
+        if any(map(text.__contains__, OTHER_SPACES)) or any(map(text.__contains__, self.added_marks)):
             return self._encode(text)
         return b"".join(map(self.known.__getitem__, WORDS(text)))
 

@@ -27,7 +27,8 @@ EMPTY_FRAME = "P*M\x18\0\0\0\0"  # skippable frame without content
 DICTIONARY_BYTES = 1 << 16
 SAMPLE_PAGES = 1_000  # pages that the dictionary is trained on, about
 SAMPLE_CHARS = 16_384  # of each of them, from any place
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 4 << 20  # after which a block of records ends
+FILE_BLOCKS = 64  # of a file, whose size this bounds whatever a task writes
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FIELD = re.compile(rb"([^:\r\n]+): ?([^\r\n]*)\r\n")
 
@@ -85,22 +86,26 @@ def train_dictionary(pages: DataFrame, size: int = DICTIONARY_BYTES, rows: int =
 
 
 def _write(dictionary: bytes, date: str, level: int):
-    """Task code: blocks of compressed records, the first one with the dictionary."""
+    """Task code: blocks of compressed records, the first one of each file with the dictionary."""
+
+    def block(parts: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([b"".join(parts)], pa.binary())], ["block"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compress = zstandard.ZstdCompressor(level=level, dict_data=shared).compress
-        held, size, none_yet = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)), dictionary], 0, True
+        begin = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)), dictionary]
+        held, size, blocks = [], 0, 0
         for batch in batches:
             for row in zip(*batch.columns):
                 page_id, url, html, digest, first = (x.as_py() for x in row)
                 held.append(compress(record(page_id, url, html, digest, first, date)))
-                size, none_yet = size + len(held[-1]), False
+                size += len(held[-1])
                 if size >= BLOCK_BYTES:
-                    yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)], pa.binary())], ["block"])
-                    held, size = [], 0
-        if held and not none_yet:
-            yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)], pa.binary())], ["block"])
+                    yield block(begin * (blocks % FILE_BLOCKS == 0) + held)
+                    held, size, blocks = [], 0, blocks + 1
+        if held:
+            yield block(begin * (blocks % FILE_BLOCKS == 0) + held)
 
     return run
 
@@ -111,7 +116,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str |
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with the
     smallest page_id is a response and the others revisit it. A null html is an empty
     payload; a null url is replaced by the record's own name. A row without an id is
-    always a response. Rows that repeat an id and payload are all responses.
+    always a response. Rows that repeat an id and payload are all responses. An empty
+    table gives no archive. Files end after about a quarter of a gigabyte.
     """
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
@@ -122,7 +128,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, date: str |
               .select(F.col("digest").alias("first_digest"), "first"))
     marked = (hashed.join(firsts, F.col("digest") == F.col("first_digest"), "left")
               .select("page_id", "url", "html", "digest", F.expr("CASE WHEN first < page_id THEN first END").alias("first")))
-    write_blocks(marked.mapInArrow(_write(train_dictionary(pages), date, level), "block binary"), path, EMPTY_FRAME)
+    write_blocks(marked.mapInArrow(_write(train_dictionary(pages), date, level), "block binary"), path, EMPTY_FRAME,
+                 FILE_BLOCKS)
 
 
 def _read(keep_html: bool, names: list[str]):

@@ -85,3 +85,13 @@ def test_short_items_are_found_in_long_texts(spark, documents):
                       for i in range(300)])
     found = leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert len({(i // 10, i) for i in range(3000)} - found) <= 3
+
+
+def test_words_that_share_a_term_keep_their_own_weight():
+    items = decontamination.Items([1], ["amber basin cedar delta ember fjord grove harbor"])
+    idf, space = np.arange(1.0, 9), np.random.default_rng(1).standard_normal((3, 4)).astype(np.float32)
+    own = decontamination.Searcher(items, idf, space)
+    whole = decontamination.Searcher(items, idf, space[np.arange(8) % 3])
+    words = np.array([0, 5, 7, -1, 2])
+    assert own.weighted is None and whole.weighted is not None
+    assert np.allclose(own.vectors(words), whole.vectors(words), atol=1e-5) and not own.vectors(words)[3].any()

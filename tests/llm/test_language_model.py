@@ -73,3 +73,11 @@ def test_empty_tables(documents):
     assert language_model.score_texts(documents([]), model).count() == 0
     found = language_model.score_texts(documents([(1, "x"), (1, "x")]), model).collect()
     assert [(r["n_tokens"], r["n_known"], r["base_score"]) for r in found] == [(2, 0, 0.0)] * 2
+
+
+def test_a_limit_among_equally_frequent_words_leaves_its_number(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "HOT_WORDS", 1000)
+    rows = [(i, f"word{i % 1200} end{i % 1200}") for i in range(2400)]
+    model = language_model.train_language_model(documents(rows))
+    assert 850 < len(model.hot) < 1150
+    check_base(rows[:50], [t for _, t in rows], language_model.score_texts(documents(rows[:50]), model).collect())

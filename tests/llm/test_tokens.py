@@ -7,15 +7,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from candlewick.llm import packing, token_files, tokens
 
-ODD = ["", " ", "\n", "a  b\n\n c \n", "tab\there", "It's <|endoftext|> now", "ÀÉÎ über\u00a0x", "日本語 text", "e\u0301 \u0301x",
+ODD = ["", " ", "\n", "a  b\n\n c \n", "tab\there", "It's <|endoftext|> now", "<|ENDOFTEXT|>x", "<|startoftext|> <|", "ÀÉÎ über\u00a0x", "日本語 text", "e\u0301 \u0301x",
        " lead", "trail  ", "x" * 3000, "1234 5 6,7!! ?", "\u2028y\x85z", "ΑΣ ΣΑΣ.",
        "Plain words, and\nothers.\n Last, last. last", "Él über Ÿ ß× ÷a ña.. ña,.", "can't I'm don. 'tis"]
 
 
 def plain(path, text):
-    t = Tokenizer.from_file(path)
-    t.encode_special_tokens = True
-    return t.encode(text, add_special_tokens=False).ids
+    return Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
 def test_cached_encoding_equals_the_tokenizer(prose):

@@ -79,3 +79,13 @@ def test_dictionary_learns_from_all_parts_of_long_pages(spark, samples):
     warc.train_dictionary(spark.createDataFrame(rows, PAGES))
     assert len(samples) == 60
     assert all(10 < sum(word in s for s in samples) < 60 for word in (b"head", b"tail"))
+
+
+def test_files_end_at_a_fixed_size(spark, tmp_path, prose, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(warc, "FILE_BLOCKS", 3)
+    rows = [(i, None, f"<p>{prose(i, 200)}</p>") for i in range(300)]
+    warc.write_archives(spark.createDataFrame(rows, PAGES).coalesce(1), str(tmp_path / "a"))
+    files = [len(r["content"]) for r in spark.read.format("binaryFile").load(str(tmp_path / "a")).collect()]
+    assert len(files) > 5 and max(files) < 3 * 4_000 + warc.DICTIONARY_BYTES
+    assert sorted(r["page_id"] for r in warc.read_archives(spark, str(tmp_path / "a"), keep_html=False).collect()) == list(range(300))
