@@ -20,7 +20,7 @@ import inspect
 
 from candlewick.session import build_session
 
-MODULES = ["calendar", "quotes", "files", "factors", "securities", "bars", "load", "screening",
+MODULES = ["calendar", "quotes", "files", "factors", "securities", "bars", "load", "screening", "indexes",
            "backtest"]
 
 
