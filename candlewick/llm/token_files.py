@@ -188,7 +188,8 @@ def read_token_files(spark: SparkSession, path: str, keep_ids: bool = True) -> D
     docs = read_files(spark, f"{path}/tokens").mapInArrow(
         run, "file string, doc_id long, before long, n_tokens long, ids_crc32 long" + ", ids binary" * keep_ids)
     docs = stored(docs, "decoded-tokens")
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
+    number = F.regexp_extract("file", "part-([0-9]+)", 1).cast("long")  # names of many files differ in length
+    earlier = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     files = docs.groupBy("file").agg(F.sum("n_tokens").alias("size")).select(
         "file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("file_start"))
     return docs.join(files, "file").select(
