@@ -1,5 +1,6 @@
 import random
 import zlib
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -12,8 +13,11 @@ ODD = ["", " ", "\n", "a  b\n\n c \n", "tab\there", "It's <|endoftext|> now", "<
        "Plain words, and\nothers.\n Last, last. last", "Él über Ÿ ß× ÷a ña.. ña,.", "can't I'm don. 'tis"]
 
 
+library = lru_cache(Tokenizer.from_file)
+
+
 def plain(path, text):
-    return Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    return library(path).encode(text, add_special_tokens=False).ids
 
 
 def test_cached_encoding_equals_the_tokenizer(prose):
