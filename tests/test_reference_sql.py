@@ -8,7 +8,7 @@ from candlewick.plans.reference_sql import all_reference_sql
 from helpers import canon, data_dir, duck_rows, spark_rows
 
 PLAN_MODULES = ["calendar", "quotes", "factors", "securities", "bars", "screening", "load",
-                "backtest", "files", "indexes"]
+                "backtest", "files", "indexes", "review"]
 
 
 def job(name):
