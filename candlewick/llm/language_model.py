@@ -132,19 +132,23 @@ def features(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _softmax(prior: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndarray:
-    total = prior.copy()
-    for column in at.T:
-        total += weights.take(column, axis=0)
-    np.exp(total - total.max(axis=1, keepdims=True), out=total)
-    return total / total.sum(axis=1, keepdims=True)
+    """Chances of the choices, a block of rows at a time, which the processor's cache holds."""
+    total, ones = prior.copy(), np.ones((BRANCHES, BRANCHES), np.float32)
+    for start in range(0, len(at), 1 << 11):
+        part = total[start:start + (1 << 11)]
+        for column in at[start:start + (1 << 11)].T:
+            part += weights.take(column, axis=0)
+        np.exp(np.clip(part, -80, 80, out=part), out=part)  # within the range of single precision
+        part /= part @ ones
+    return total
 
 
 class Learner:
-    """Adaptive gradient updates of a copy of the weights."""
+    """Adaptive gradient updates of a copy of the weights, with one step size for each row."""
 
     def __init__(self, classes: Classes, weights: np.ndarray):
         self.classes, self.weights = classes, weights.copy()
-        self.squares = np.ones_like(weights)
+        self.squares = np.ones(len(weights), np.float32)
         self.used = np.zeros(len(weights), np.float32)
 
     def learn(self, codes: np.ndarray, starts: np.ndarray) -> None:
@@ -154,14 +158,18 @@ class Learner:
         # each row's slope is the sum over the choices that used it, which sorting brings together
         bits = len(at).bit_length()
         used = np.sort((at << bits | np.arange(len(at))[:, None]).ravel())
-        place = used >> bits
-        first = np.flatnonzero(np.diff(place, prepend=-1))
-        rows = place[first]
-        slope = np.add.reduceat(error.take(used & (1 << bits) - 1, axis=0), first, axis=0)
-        squares = self.squares.take(rows, axis=0) + slope * slope
-        self.squares[rows] = squares
-        self.weights[rows] = self.weights.take(rows, axis=0) - RATE * slope / np.sqrt(squares)
-        self.used[rows] += np.diff(first, append=len(used))
+        choice = used & (1 << bits) - 1
+        ends = np.flatnonzero(np.diff(used >> bits, append=-1)) + 1
+        rows, times, done = used[ends - 1] >> bits, np.diff(ends, prepend=0), 0
+        for start in range(0, len(rows), BATCH):
+            row, end = rows[start:start + BATCH], ends[start:start + BATCH]
+            sums = np.cumsum(error.take(choice[done:end[-1]], axis=0), axis=0).take(end - done - 1, axis=0)
+            slope, done = np.diff(sums, axis=0, prepend=np.float32(0)), end[-1]
+            squares = self.squares.take(row) + np.einsum("ij,ij->i", slope, slope) / BRANCHES
+            self.squares[row] = squares
+            slope *= (RATE / np.sqrt(squares))[:, None]
+            self.weights[row] = self.weights.take(row, axis=0) - slope
+        self.used[rows] += times
 
 
 def _token_batches(texts: Iterator[str | None], codes: Codes, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
