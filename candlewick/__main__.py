@@ -21,7 +21,7 @@ import inspect
 from candlewick.session import build_session
 
 MODULES = ["calendar", "quotes", "files", "factors", "securities", "bars", "load", "screening", "indexes",
-           "backtest"]
+           "backtest", "review"]
 
 
 DATES = ["day", "as_of", "first", "last"]

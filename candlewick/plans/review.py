@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import backtest as bt
-from candlewick.operators import portfolio
+from candlewick.operators import groups, portfolio
 from candlewick.operators import screen as sc
 from candlewick.operators import shapes
 from candlewick.params import DEFAULT_PARAMS, ScreenParams
@@ -34,6 +35,21 @@ def similar_shapes(spark: SparkSession, root: str, as_of: dt.date = LAST,
                                     spark.read.schema(codes.schema).parquet(path))
 
 
+def surge_groups(spark: SparkSession, root: str, as_of: dt.date = LAST, p: ScreenParams = DEFAULT_PARAMS) -> DataFrame:
+    """Surging codes grouped by prices that move together, so that one market move is reviewed once."""
+    t, path, written = Tables(spark, root), run_dir(spark, "surge_groups"), count()
+    cut = sc.resolve_cutoffs(t.trading_days, as_of, p)
+
+    def stored(rows: DataFrame) -> DataFrame:
+        part = f"{path}/part-{next(written)}"
+        rows.write.parquet(part)
+        return spark.read.schema(rows.schema).parquet(part)
+
+    codes = stored(surging_codes(t, cut, p))
+    returns = stored(groups.daily_returns(sc.candidate_series(t.daily_bars, codes, cut, p)))
+    return groups.linked_groups(codes, stored(groups.linked_codes(returns)), stored)
+
+
 def selection_portfolio(spark: SparkSession, root: str, first: dt.date = FIRST, last: dt.date = LAST,
                         p: ScreenParams = DEFAULT_PARAMS) -> DataFrame:
     """Value of a paper portfolio that buys each evening's selections the next morning and holds them for five bars."""
