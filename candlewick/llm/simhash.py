@@ -140,7 +140,9 @@ def similar_fingerprints(nodes: DataFrame, max_bits: int = 4, block: int = BLOCK
     """Links (a, b) that connect all distinct fingerprints within ``max_bits`` bits.
 
     An anchor with more than ``block`` fingerprints is dealt out as pairs of
-    blocks, so that no task compares more than two blocks at once.
+    blocks, so that no task compares more than two blocks at once. The copies at
+    anchors are many times larger than ``nodes``, from whose size Spark would choose
+    to broadcast them, so the join is told to shuffle.
     """
     if max_bits > MAX_BITS:
         raise ValueError(f"anchors cover at most {MAX_BITS} differing bits")
@@ -148,7 +150,7 @@ def similar_fingerprints(nodes: DataFrame, max_bits: int = 4, block: int = BLOCK
     shared = (at.groupBy("anchor").count().where("count > 1")
               .select("anchor", F.ceil(F.col("count") / block).alias("blocks")))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    pairs = (at.join(shared, "anchor").withColumn("own", own)
+    pairs = (at.hint("merge").join(shared, "anchor").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("anchor", F.least("own", "other").alias("first"),
                      F.greatest("own", "other").alias("second"), "fingerprint"))

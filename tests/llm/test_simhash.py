@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from candlewick.llm import simhash
 
@@ -55,6 +56,12 @@ def test_links_equal_all_pairs(spark):
         assert all((found[i] == found[j]) == (expected[i] == expected[j]) for i, j in combinations(range(len(prints)), 2))
 
 
+def test_copies_at_anchors_are_never_broadcast(spark):
+    nodes = spark.range(100).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.similar_fingerprints(nodes)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_of_documents_with_odd_rows(documents, prose):
     base = prose(5, 400)
     rows = [(i, prose(100 + i, 60)) for i in range(20)]
