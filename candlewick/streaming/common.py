@@ -61,6 +61,11 @@ def committed_batches(spark: SparkSession, root: str) -> list[str]:
     return out
 
 
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
+    """The rows of one stored batch."""
+    return spark.read.schema(schema).parquet(_complete_attempt(spark, batch_folder(root, batch_id)))
+
+
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     paths = committed_batches(spark, root)
     if not paths:

@@ -18,7 +18,7 @@ from candlewick.operators import adjust as adj
 from candlewick.operators import quotes as qt
 from candlewick.operators.bars import dedupe_bars
 from candlewick.sources.tables import BAR_COLUMNS, STAGED_COLUMNS
-from candlewick.streaming.common import read_batches, write_batch_once
+from candlewick.streaming.common import read_batch, read_batches, write_batch_once
 
 LOG_SCHEMA = ("ts_code string, trade_date string, landed_at timestamp_ntz, source_file string, "
               "open string, high string, low string, close string, pre_close string, "
@@ -32,13 +32,12 @@ def start_version_log(raw_stream: DataFrame, log_path: str, checkpoint: str,
     Versions that cannot load also go to ``rejects_path`` with their reasons.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*[c.split(" ")[0] for c in LOG_SCHEMA.split(", ")]).persist()
-        write_batch_once(rows, log_path, batch_id)
+        write_batch_once(batch.select(*[c.split(" ")[0] for c in LOG_SCHEMA.split(", ")]), log_path, batch_id)
         if rejects_path is not None:
+            rows = read_batch(batch.sparkSession, log_path, batch_id, LOG_SCHEMA)
             rejects = (qt.stage(rows).where(F.col("reason") != "")
                        .select("ts_code", "trade_date", "landed_at", "reason"))
             write_batch_once(rejects, rejects_path, batch_id)
-        rows.unpersist()
 
     writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
