@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from candlewick.operators.revisions import known_differences
 from candlewick.params import DEFAULT_PARAMS
 from candlewick.plans.load import load_and_screen, selection_revisions
 from candlewick.sources.tables import SCHEMAS, Tables, table_path
@@ -35,3 +36,11 @@ def test_revisions_equal_loads_of_what_had_landed(spark):
         assert all((r["change"] == "kept") == (r["code"] in known and (day, r["code"]) in final) for r in own)
         changed += sum(r["known_later_high"] != r["final_later_high"] for r in own)
     assert changed
+
+
+def test_quote_versions_are_resolved_once(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    differences = known_differences(t.raw_quotes, t.daily_bars, t.trading_days,
+                                    lambda quotes: quotes.withColumn("factor", F.lit(Decimal("1.5"))))
+    plan = differences._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [lead(load_date") == 1
