@@ -13,14 +13,15 @@ def _towards_least(links: DataFrame, both_ways: bool) -> DataFrame:
 
     ``both_ways`` relinks the neighbours above each node; otherwise the node and
     its neighbours below it. Minima are combined before the shuffle and joined
-    back, so a node with very many links never fills one task.
+    back, so a node with very many links never fills one task. There are as many
+    minima as nodes, so the join shuffles them rather than broadcast them all.
     """
     near = links.select(F.col("high").alias("node"), F.col("low").alias("near"))
     if both_ways:
         near = near.unionByName(links.select(F.col("low").alias("node"), F.col("high").alias("near")))
     least = near.groupBy("node").agg(F.min("near").alias("least")).select(
         "node", F.least("node", "least").alias("least"))
-    moved = near.join(least, "node")
+    moved = near.join(least.hint("merge"), "node")
     if both_ways:
         out = moved.where("near > node").select(F.col("near").alias("high"), F.col("least").alias("low"))
     else:

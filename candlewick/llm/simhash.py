@@ -165,20 +165,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     The component is the smallest doc_id that can be reached over links of at most
     ``max_bits`` differing bits. Texts without words share fingerprint zero, and
     link like all others. Repeated rows get equal results; a null doc_id gets its
-    group's component, which is null only if no row of the group has an id.
+    group's component, which is null only if no row of the group has an id. All
+    joined tables grow with ``docs``, so that none is broadcast.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
     groups = connected_components(similar_fingerprints(nodes.select("fingerprint"), max_bits))
-    member = (nodes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    member = (nodes.join(groups.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
               .select("fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("component")))
     least = member.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = member.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    named = member.join(least.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    return keep_only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return keep_only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).hint("merge"))

@@ -5,7 +5,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from candlewick.llm import simhash
+from candlewick.llm import components, simhash
 
 
 def plain_fingerprint(text, n=4):
@@ -62,6 +62,19 @@ def test_copies_at_anchors_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_tables_that_grow_with_the_documents_are_never_broadcast(documents, prose):
+    docs = documents([(i, prose(i // 2, 60)) for i in range(20)])
+    plan = simhash.drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_minima_of_links_are_never_broadcast(spark):
+    links = spark.range(100).select(F.col("id").alias("high"), (F.col("id") - 1).alias("low"))
+    for both_ways in (True, False):
+        plan = components._towards_least(links, both_ways)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_groups_of_documents_with_odd_rows(documents, prose):
     base = prose(5, 400)
     rows = [(i, prose(100 + i, 60)) for i in range(20)]
