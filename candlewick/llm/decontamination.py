@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,14 @@ from candlewick.llm.exact_dedup import keep_only
 from candlewick.llm.storage import stored
 
 WORDS = re.compile(r"\w+").findall
+LATIN_WORDS = bytes(i if WORDS(chr(i)) else 32 for i in range(256))  # Latin-1 with spaces for all that isn't a word
 STEP = 32  # words; the longest windows are two steps
 TERMS = 1 << 15  # rows of the latent space; more words than that share them
 RANK = 256  # at least
 MAX_RANK = 1024
 PASSAGES_PER_RANK = 8  # more passages need a larger space
 EXTRA = 16  # columns of the random sketch beyond the rank
+BLOCK = 64  # steps whose windows are compared at a time, few enough for the processor's cache
 MIN_COSINE = 0.5
 MIN_COMMON = 0.7  # share of an item's words that a document must hold in order
 MIN_ANSWER = 0.7  # share of the answer's words that must be there
@@ -46,7 +49,12 @@ def window_of(length: int) -> tuple[int, int]:
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORDS((text or "").lower())
+    """Lower-case words of letters, digits and underscores."""
+    text = (text or "").lower()
+    try:  # several times as fast as the expression, where all characters are in Latin-1
+        return text.encode("latin-1").translate(LATIN_WORDS).decode("latin-1").split()
+    except UnicodeEncodeError:
+        return WORDS(text)
 
 
 def answer_of(text: str) -> list[str]:
@@ -75,21 +83,19 @@ class Items:
         self.passages = [w for _, w in cuts]
 
     def encode(self, text: str | None) -> np.ndarray:
-        get = self.numbers.get
-        return np.array([get(w, -1) for w in words_of(text)], np.int32)
+        words = words_of(text)
+        return np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int32, len(words))
 
 
 def document_frequencies(docs: DataFrame, items: Items) -> tuple[int, np.ndarray]:
     """Number of documents, and in how many of them each word of the items occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = np.zeros(len(items.numbers) + 1, np.int64), 0
+        found, size, known = np.zeros(len(items.numbers) + 1, np.int64), 0, frozenset(items.numbers)
         for batch in batches:
             size += len(batch)
             for text in batch.column(0):
-                words = set(words_of(text.as_py()))
-                at = [n for n in map(items.numbers.get, words) if n is not None]
-                found[at] += 1
+                found[[items.numbers[w] for w in known.intersection(words_of(text.as_py()))]] += 1
         found[-1] = size
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], ["word", "docs"])
@@ -173,7 +179,8 @@ class Searcher:
         self.weighted = None
         if len(idf) <= len(space):  # no term is shared, so the weights can go into the rows
             self.weighted = np.vstack([idf[:, None] * space[:len(idf)], np.zeros((1, space.shape[1]))]).astype(np.float32)
-        targets = self._unit(np.array([self.vectors(p).sum(axis=0) for p in items.passages]))
+        targets = np.array([self.vectors(p).sum(axis=0) for p in items.passages])
+        targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
         kinds: dict[tuple[int, int], list[int]] = {}
         for i, passage in enumerate(items.passages):
             kinds.setdefault(window_of(len(passage)), []).append(i)
@@ -187,29 +194,36 @@ class Searcher:
         rows *= self.weights.take(words, axis=0)
         return rows
 
-    @staticmethod
-    def _unit(rows: np.ndarray) -> np.ndarray:
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(first word of the window, its words, item) of similar windows; ``words`` fills whole steps."""
+    def candidates(self, words: np.ndarray) -> np.ndarray:
+        """First word, length in words, and item of all similar windows; ``words`` fills whole steps."""
+        found = [np.zeros((3, 0), np.int64)]
         words = np.concatenate([words, np.full(2 * STEP, -1, np.int32)])
-        for at in range(0, len(words) - 2 * STEP, 256 * STEP):  # blocks share the length of a window
-            part, size = words[at:at + 258 * STEP], self.kinds[0][0]
-            sums = np.zeros((len(part) // size, self.space.shape[1]), np.float32)
-            for column in part.reshape(-1, size).T:
+        for at in range(0, len(words) - 2 * STEP, BLOCK * STEP):  # blocks share the length of a window
+            part, size = words[at:at + (BLOCK + 2) * STEP], self.kinds[0][0]
+            first, *others = part.reshape(-1, size).T
+            sums = self.vectors(first)
+            for column in others:
                 sums += self.vectors(column)
+            pairs = None
             for step, steps, targets, items in self.kinds:
                 while size < step:
-                    sums, size = sums[::2] + sums[1::2], 2 * size
+                    sums, size, pairs = sums[::2] + sums[1::2], 2 * size, None
+                if pairs is None:
+                    pairs = sums[:-1] + sums[1:]
                 n = (len(part) - 2 * STEP) // step
-                windows = sums[:n] + sums[1:n + 1]
-                for more in range(2, steps):
-                    windows += sums[more:n + more]
-                windows = self._unit(windows)
-                for low in range(0, n, 1024):
-                    for window, passage in zip(*np.nonzero(windows[low:low + 1024] @ targets > MIN_COSINE)):
-                        yield at + (low + int(window)) * step, steps * step, int(items[passage])
+                windows = pairs[:n] + pairs[2:n + 2] if steps > 2 else pairs[:n]
+                for more in range(4, steps, 2):
+                    windows += pairs[more:n + more]
+                least = MIN_COSINE * np.maximum(np.sqrt(np.einsum("ij,ij->i", windows, windows)), 1e-9)
+                window, passage = np.nonzero(windows @ targets > least[:, None])
+                found.append(np.array([at + window * step, np.full(len(window), steps * step), items[passage]]))
+        return np.concatenate(found, axis=1)
+
+    def may_hold(self, present: np.ndarray, item: int) -> np.ndarray:
+        """Which texts have enough words of the item and of its answer anywhere; ``present``: texts by words."""
+        words, answer = self.items.words[item], list(self.items.answers[item])
+        return ((present[:, words].sum(axis=1) / len(words) >= MIN_COMMON)
+                & (present[:, answer].sum(axis=1) >= MIN_ANSWER * len(answer)))
 
     def check(self, words: np.ndarray, item: int) -> float:
         """Share of the item's words that ``words`` holds in order; 0 without its answer."""
@@ -227,11 +241,19 @@ class Searcher:
         words = np.full(starts[-1], -1, np.int32)
         for start, own in zip(starts, encoded):
             words[start:start + len(own)] = own
+        present = np.zeros((len(texts), len(self.items.numbers) + 1), bool)  # the last word is -1
+        for own, text in zip(present, encoded):
+            own[text] = True
+        at, size, found = self.candidates(words)
+        in_text = np.searchsorted(starts, at, "right") - 1
+        possible = np.zeros((len(texts), len(self.items.words)), bool)
+        for item in np.flatnonzero(np.bincount(found)).tolist():
+            possible[:, item] = self.may_hold(present, item)
+        kept = np.flatnonzero(possible[in_text, found])
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for at, size, item in self.candidates(words):
-            text = int(np.searchsorted(starts, at, "right")) - 1
-            margin, first = len(self.items.words[item]), at - int(starts[text])
-            share = self.check(encoded[text][max(0, first - margin):first + size + margin], item)
+        for text, item, first, length in zip(*(x[kept].tolist() for x in (in_text, found, at - starts[in_text], size))):
+            margin = len(self.items.words[item])
+            share = self.check(encoded[text][max(0, first - margin):first + length + margin], item)
             if share >= MIN_COMMON and (share, -first) > best.get((text, item), (0.0, 0)):
                 best[text, item] = share, -first
         return [(text, item, -first, share) for (text, item), (share, first) in sorted(best.items())]

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -95,3 +96,24 @@ def test_words_that_share_a_term_keep_their_own_weight():
     words = np.array([0, 5, 7, -1, 2])
     assert own.weighted is None and whole.weighted is not None
     assert np.allclose(own.vectors(words), whole.vectors(words), atol=1e-5) and not own.vectors(words)[3].any()
+
+
+def test_texts_without_enough_words_of_an_item_are_not_compared_with_it(monkeypatch):
+    item = "which river runs through the old town and under its seven bridges? the silver danube"
+    items = decontamination.Items([1], [item])
+    count = len(items.numbers)
+    searcher = decontamination.Searcher(items, np.ones(count), np.eye(count, dtype=np.float32))
+    compared, check = [], searcher.check
+    monkeypatch.setattr(searcher, "check", lambda words, at: compared.append(len(words)) or check(words, at))
+    question = item.split("?")[0]
+    assert searcher.search([question, f"{question} the grey thames", None, "the silver danube"]) == []
+    assert compared == []
+    assert [(text, at, share) for text, at, _, share in searcher.search([question, item])] == [(1, 0, 1.0)]
+    assert compared
+
+
+def test_words_are_runs_of_word_characters_in_any_script():
+    for last in (128, 256, 0x3000):
+        text = "".join(map(chr, range(last))) + " The caf\u00e9's No_1"
+        assert decontamination.words_of(text) == re.findall(r"\w+", text.lower())
+    assert decontamination.words_of(None) == []
