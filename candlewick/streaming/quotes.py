@@ -10,13 +10,12 @@ nothing, and a later rejected version hides an earlier loadable one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators import adjust as adj
 from candlewick.operators import quotes as qt
-from candlewick.operators.bars import dedupe_bars
 from candlewick.sources.tables import BAR_COLUMNS, STAGED_COLUMNS
 from candlewick.streaming.common import read_batch, read_batches, write_batch_once
 
@@ -65,8 +64,11 @@ def read_upserted_bars(spark: SparkSession, log_path: str, stored_bars: DataFram
     """Stored bars with every loadable latest version adjusted and upserted by key.
 
     A key whose latest version is rejected or has no factor keeps its stored bar.
+    Both tables are shuffled together once, so the log is resolved once.
     """
     staged = qt.stage(read_latest(spark, log_path)).where(F.col("reason") == "").drop("reason")
-    new = adj.adjust_as_of(staged, ranges)
-    kept = dedupe_bars(stored_bars).join(new.select("code", "day"), ["code", "day"], "left_anti")
-    return kept.select(*BAR_COLUMNS).unionByName(new.select(*BAR_COLUMNS))
+    new = adj.adjust_as_of(staged, ranges).select(*BAR_COLUMNS, F.lit(True).alias("is_new"))
+    bars = stored_bars.select(*BAR_COLUMNS, F.lit(False).alias("is_new")).unionByName(new)
+    new_first = Window.partitionBy("code", "day").orderBy(F.desc("is_new"))
+    return (bars.withColumn("place", F.row_number().over(new_first))
+            .where(F.col("is_new") | (F.col("place") == 1)).select(*BAR_COLUMNS))
