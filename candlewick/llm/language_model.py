@@ -14,13 +14,13 @@ Texts are scored in sparse numpy batches.
 from __future__ import annotations
 
 import pickle
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -35,28 +35,37 @@ HOT_WORDS = 100_000  # most frequent words, which have weights and whose counts
 ROWS_PER_WORD = 8  # of weights, at least
 FEATURES = 5
 BATCH = 1 << 14  # tokens of an update
+RUN = 16  # choices in a row whose slopes are added up first
 RATE = 0.2
 ROUNDS = 2
 TASK_TOKENS = 4_000_000  # that a task learns from, at least: each sends back about as much as these take
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, A to Z lower-cased, and the end of the text."""
-    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
+def _parts(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Texts in order, about ``size`` bytes at a time."""
+    done = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(done)) + 1).tolist(), len(texts)]
+    return (texts.slice(start, end - start) for start, end in zip(cuts, cuts[1:]) if end > start)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words between ASCII white space, A to Z lower-cased, and how many there are up to the end of each text."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = lists.flatten().cast(pa.binary())
+    real = pc.greater(pc.binary_length(words), 0)  # white space at either end of a text leaves an empty word
+    ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64)
+    return words.filter(real), np.append(0, np.cumsum(real.to_numpy(zero_copy_only=False))).take(ends)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word binary, n) over all texts, ends included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter = Counter()
-            for text in batch.column(0):
-                found.update(words_of(text.as_py()))
-            words, n = list(found), list(found.values())
-            for at in range(0, len(words), 1 << 16):
-                yield pa.RecordBatch.from_arrays([pa.array(words[at:at + (1 << 16)], pa.binary()),
-                                                  pa.array(n[at:at + (1 << 16)], pa.int64())], ["word", "n"])
+        for texts in (part for batch in batches for part in _parts(batch.column(0), 1 << 25)):
+            found = split_words(texts)[0].value_counts()
+            words = pa.concat_arrays([found.field("values"), pa.array([END], pa.binary())])
+            n = pa.concat_arrays([found.field("counts"), pa.array([len(texts)], pa.int64())])
+            yield from pa.table({"word": words, "n": n}).to_batches(1 << 16)
 
     return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -111,12 +120,16 @@ class Classes:
     def choices(self, codes: np.ndarray, hashes: np.ndarray, rows: int):
         """Token, class and pick of every choice, and its rows among ``rows`` of weights."""
         place = np.minimum(codes, np.uint64(len(self.node) - 1)).astype(np.int64)
-        nodes = self.node[place]
-        token, level = np.nonzero(nodes >= 0)
-        node = nodes[token, level]
-        at = hashes[token] + node[:, None].astype(np.uint64) * np.uint64(0xA0761D6478BD642F)
-        at = (at ^ at >> np.uint64(31)) * np.uint64(0xE7037ED1A0B428DB) >> np.uint64(65 - rows.bit_length())
-        return token, node, self.pick[place[token], level], at.astype(np.int64)
+        nodes, levels = self.node.take(place, axis=0), self.node.shape[1]
+        needed = np.flatnonzero(nodes >= 0)
+        token, level = np.divmod(needed, levels)
+        node, pick = nodes.ravel().take(needed), self.pick.ravel().take(place.take(token) * levels + level)
+        at = hashes.take(token, axis=0)
+        at += (node.astype(np.uint64) * np.uint64(0xA0761D6478BD642F))[:, None]
+        at ^= at >> np.uint64(31)
+        at *= np.uint64(0xE7037ED1A0B428DB)
+        at >>= np.uint64(65 - rows.bit_length())
+        return token, node, pick, at.view(np.int64)
 
 
 def features(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -132,15 +145,42 @@ def features(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _softmax(prior: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Chances of the choices, a block of rows at a time, which the processor's cache holds."""
-    total, ones = prior.copy(), np.ones((BRANCHES, BRANCHES), np.float32)
+    """Chances of the choices, in place of ``prior``: a block of rows at a time, which the processor's cache holds."""
+    ones = np.ones((BRANCHES, BRANCHES), np.float32)
     for start in range(0, len(at), 1 << 11):
-        part = total[start:start + (1 << 11)]
-        for column in at[start:start + (1 << 11)].T:
+        part = prior[start:start + (1 << 11)]
+        for column in np.ascontiguousarray(at[start:start + (1 << 11)].T):
             part += weights.take(column, axis=0)
-        np.exp(np.clip(part, -80, 80, out=part), out=part)  # within the range of single precision
+        np.minimum(np.maximum(part, -80, out=part), 80, out=part)  # within the range of single precision
+        np.exp(part, out=part)
         part /= part @ ones
-    return total
+    return prior
+
+
+def _sums(table: np.ndarray, order: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sums of the rows ``order`` of ``table`` up to the first of ``ends``, from there to the second, and so on.
+
+    They are differences of running totals: those within RUN rows, taken for all such
+    runs at once, and those of the runs before.
+    """
+    runs = np.resize(order, (-(-len(order) // RUN), RUN))
+    totals = table.take(runs.T, axis=0)
+    for i in range(1, RUN):
+        totals[i] += totals[i - 1]
+    before = np.cumsum(totals[-1], axis=0) - totals[-1]
+    run, place = np.divmod(ends - 1, RUN)
+    sums = totals.reshape(-1, table.shape[1]).take(place * len(runs) + run, axis=0)
+    sums += before.take(run, axis=0)
+    sums[1:] -= sums[:-1].copy()
+    return sums
+
+
+def _keep_freed_memory() -> None:
+    """Let this process use freed arrays again instead of asking the system for new pages at each step.
+
+    The C library returns freed blocks to the system only beyond twice the largest one seen, of up to 32 MB.
+    """
+    np.empty(31 << 20, np.uint8)
 
 
 class Learner:
@@ -148,42 +188,56 @@ class Learner:
 
     def __init__(self, classes: Classes, weights: np.ndarray):
         self.classes, self.weights = classes, weights.copy()
+        self.whole_rows = self.weights.view(f"V{self.weights.itemsize * BRANCHES}").ravel()  # faster to write
         self.squares = np.ones(len(weights), np.float32)
         self.used = np.zeros(len(weights), np.float32)
 
     def learn(self, codes: np.ndarray, starts: np.ndarray) -> None:
         _, node, pick, at = self.classes.choices(codes, features(codes, starts), len(self.weights))
         error = _softmax(self.classes.prior.take(node, axis=0), self.weights, at)
-        error[np.arange(len(at)), pick] -= 1
+        error.ravel()[np.arange(0, error.size, BRANCHES) + pick] -= 1
         # each row's slope is the sum over the choices that used it, which sorting brings together
         bits = len(at).bit_length()
-        used = np.sort((at << bits | np.arange(len(at))[:, None]).ravel())
+        used = (at << bits | np.arange(len(at))[:, None]).ravel()
+        used.sort()
         choice = used & (1 << bits) - 1
-        ends = np.flatnonzero(np.diff(used >> bits, append=-1)) + 1
-        rows, times, done = used[ends - 1] >> bits, np.diff(ends, prepend=0), 0
+        used >>= bits
+        ends = np.flatnonzero(np.diff(used, append=-1)) + 1
+        rows, done = used.take(ends - 1), 0
         for start in range(0, len(rows), BATCH):
             row, end = rows[start:start + BATCH], ends[start:start + BATCH]
-            sums = np.cumsum(error.take(choice[done:end[-1]], axis=0), axis=0).take(end - done - 1, axis=0)
-            slope, done = np.diff(sums, axis=0, prepend=np.float32(0)), end[-1]
-            squares = self.squares.take(row) + np.einsum("ij,ij->i", slope, slope) / BRANCHES
+            slope, done = _sums(error, choice[done:end[-1]], end - done), end[-1]
+            squares = self.squares.take(row) + np.square(slope) @ np.full(BRANCHES, 1 / BRANCHES, np.float32)
             self.squares[row] = squares
             slope *= (RATE / np.sqrt(squares))[:, None]
-            self.weights[row] = self.weights.take(row, axis=0) - slope
-        self.used[rows] += times
+            new = self.weights.take(row, axis=0) - slope
+            self.whole_rows[row] = new.view(self.whole_rows.dtype).ravel()
+        self.used[rows] += np.diff(ends, prepend=0)
+
+
+def _encoded(texts: pa.Array, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words and ends of texts, and where each text's end is passed."""
+    words, ends = split_words(texts)
+    found = words.dictionary_encode()
+    distinct = found.dictionary.to_numpy(zero_copy_only=False)
+    known = np.fromiter(map(codes.__getitem__, distinct), np.uint64, len(distinct))
+    return np.insert(known.take(found.indices), ends, codes[END]), ends + np.arange(1, len(ends) + 1)
 
 
-def _token_batches(texts: Iterator[str | None], codes: Codes, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _token_batches(arrays: Iterator[pa.Array], codes: Codes, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Codes of whole texts, about ``size`` tokens at a time, and where each text starts."""
-    words: list[bytes] = []
-    starts: list[int] = []
-    for text in texts:
-        starts.append(len(words))
-        words += words_of(text)
-        if len(words) >= size:
-            yield np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)), np.array(starts)
-            words, starts = [], []
-    if words:
-        yield np.fromiter(map(codes.__getitem__, words), np.uint64, len(words)), np.array(starts)
+    tokens, ends = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for texts in (part for array in arrays for part in _parts(array, 1 << 22)):
+        more, more_ends = _encoded(texts, codes)
+        ends = np.concatenate([ends, more_ends + len(tokens)])
+        tokens = np.concatenate([tokens, more])
+        start = first = 0
+        while (last := np.searchsorted(ends, start + size)) < len(ends):
+            yield tokens[start:ends[last]], np.array([0, *(ends[first:last] - start)])
+            start, first = ends[last], last + 1
+        tokens, ends = tokens[start:], ends[first:] - start
+    if len(ends):
+        yield tokens, np.array([0, *ends[:-1]])
 
 
 def _packed(classes: Classes, weights: np.ndarray) -> bytes:
@@ -214,10 +268,10 @@ def _round(docs: DataFrame, tokens: int, hot: list[tuple[bytes, int]], classes:
     ranks, block, packed = [word for word, _ in hot], 1 << 10, _packed(classes, weights)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _keep_freed_memory()
         classes, weights = _unpacked(packed)
         codes, learner = Codes({word: i for i, word in enumerate(ranks)}), Learner(classes, weights)
-        texts = (text.as_py() for batch in batches for text in batch.column(0))
-        for tokens, starts in _token_batches(texts, codes, BATCH):
+        for tokens, starts in _token_batches((batch.column(0) for batch in batches), codes, BATCH):
             for at in range(0, len(tokens), 4 * BATCH):  # a very long text is learned in parts
                 own = starts[(starts >= at) & (starts < at + 4 * BATCH)] - at
                 learner.learn(tokens[at:at + 4 * BATCH], np.unique([0, *own]))
@@ -285,19 +339,21 @@ def _score(hot: list[tuple[bytes, int]], classes: Classes, weights: np.ndarray):
     packed = _packed(classes, weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _keep_freed_memory()
         classes, weights = _unpacked(packed)
         codes = Codes({word: i for i, (word, _) in enumerate(hot)})
         gain = np.log10(np.array([n for _, n in hot] + [0], np.float64) + 1)  # by rank
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             done = 0
-            for tokens, starts in _token_batches((t.as_py() for t in batch.column(1)), codes, BATCH):
+            for tokens, starts in _token_batches(iter([batch.column(1)]), codes, BATCH):
                 context = np.zeros(len(tokens))  # log10 of the modelled factors
                 hashes = features(tokens, starts)
                 for at in range(0, len(tokens), 4 * BATCH):
                     part = slice(at, at + 4 * BATCH)
                     token, node, pick, rows = classes.choices(tokens[part], hashes[part], len(weights))
-                    chance = _softmax(classes.prior.take(node, axis=0), weights, rows)[np.arange(len(rows)), pick]
+                    chances = _softmax(classes.prior.take(node, axis=0), weights, rows)
+                    chance = chances.ravel().take(np.arange(0, chances.size, BRANCHES) + pick)
                     context[part] = np.bincount(token, np.log10(np.maximum(chance, 1e-30)), len(tokens[part]))
                 known = tokens < len(hot)
                 own_gain = gain[np.where(known, tokens, len(hot)).astype(np.int64)]

@@ -3,6 +3,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from candlewick.llm import language_model, queries
 
@@ -81,3 +82,32 @@ def test_a_limit_among_equally_frequent_words_leaves_its_number(documents, monke
     model = language_model.train_language_model(documents(rows))
     assert 850 < len(model.hot) < 1150
     check_base(rows[:50], [t for _, t in rows], language_model.score_texts(documents(rows[:50]), model).collect())
+
+
+def test_texts_that_are_not_valid_utf8_are_counted_and_scored(spark):
+    # bytes made up for the test: the middle word can't be decoded
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'4120FF4209620A' AS STRING) AS text")
+    model = language_model.train_language_model(docs)
+    assert {word for word, _ in model.hot} == {b"a", b"\xffb", b"b", b"\n"}
+    assert [(r["n_tokens"], r["n_known"]) for r in language_model.score_texts(docs, model).collect()] == [(4, 4)]
+
+
+def test_batches_hold_whole_texts_in_order():
+    texts = [None, "", " \x1c\x1fA\x85 b\t\n\x0b\x0c\r c ", "É ABC", "  ", *(f"w{i} " * (i % 9) for i in range(300))]
+    codes = language_model.Codes({b"\n": 0, b"b": 1, b"w7": 2})
+    arrays = [pa.array(texts[:100]), pa.array([], pa.string()), pa.array(texts[100:])]
+    found = []
+    for tokens, starts in language_model._token_batches(iter(arrays), codes, 50):
+        assert len(tokens) < 60
+        found += [part.tolist() for part in np.split(tokens, starts[1:])]
+    assert found == [[codes[word] for word in plain_words(text)] for text in texts]
+
+
+def test_sums_of_stretches_equal_plain_sums():
+    rng = np.random.default_rng(2)
+    table = rng.normal(size=(50, 8)).astype(np.float32)
+    for stretches in (1, 3, 200):
+        order = rng.integers(0, 50, stretches * 7)
+        ends = np.sort(np.append(rng.choice(np.arange(1, len(order)), stretches - 1, replace=False), len(order)))
+        plain = [table[part].sum(axis=0) for part in np.split(order, ends[:-1])]
+        assert np.allclose(language_model._sums(table, order, ends), plain, atol=1e-3)
